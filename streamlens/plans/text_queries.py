@@ -94,3 +94,13 @@ def greeting_counts_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
 def udf_map_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map-then-filter surface with its defaults: lower-case, then keep 'hello…'."""
     return map_filter_rows(_messages(spark, data_dir), lower_text, lambda c: has_prefix(c, "hello"))
+
+
+def text_lines_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every message line as sharded text files and read them back."""
+    from streamlens.session import scratch_dir
+    from streamlens.sources.text_files import write_lines
+
+    folder = scratch_dir(spark, "text-roundtrip")
+    write_lines(_messages(spark, data_dir), folder, "line")
+    return spark.read.text(folder).select(F.col("value").alias("line"))

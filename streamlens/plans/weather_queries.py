@@ -156,3 +156,17 @@ def file_line_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_pane_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return panes.pane_history(_watched_lines(spark, data_dir), WINDOW, LATENESS)
+
+
+def windowed_pane_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every pane's line into the shard files of its window and pane
+    index (at most two per pair) and list what was written."""
+    from streamlens.session import scratch_dir
+    from streamlens.streaming.weather_files import read_pane_files, write_pane_files
+
+    folder = scratch_dir(spark, "pane-files")
+    write_pane_files(panes.pane_history(_readings(spark, data_dir), WINDOW, LATENESS), f"{folder}/batch=0")
+    written = read_pane_files(spark, folder)
+    location = F.regexp_extract(F.col("line"), r"\A(.*),[^,]*,[^,]*\z", 1)
+    return written.select(location.alias("location"), "window_start", "window_end", "pane_index", "timing",
+                          "shard", "line")
