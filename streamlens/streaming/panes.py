@@ -35,12 +35,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamlens.functions.windows import to_micros, truncating_mean, window_end
-from streamlens.operators.lateness import LATE, ON_TIME, exclusive_running_max, status_of
+from streamlens.operators.lateness import LATE, ON_TIME, status_of
 from streamlens.streaming import state as versions
 
 STATE_SCHEMA = ("location string, window_start timestamp, on_n long, on_s long, on_emitted boolean, "
                 "tot_n long, tot_s long, next_pane int")
-CLOCK_SCHEMA = "last_batch long, max_before_last long, max_at_last long"  # event times as epoch micros
 PANE_SCHEMA = ("location string, window_start timestamp, window_end timestamp, pane_index int, "
                "timing string, count long, average_temperature int")
 RESULT_SCHEMA = ("location string, window_start timestamp, window_end timestamp, count long, "
@@ -73,141 +72,166 @@ class PaneProcessor:
         self.mode = mode
         self.size = size
         self.lateness = lateness
+        self._state_versions: set[int] | None = None
+        self._clocks: dict[int, dict] | None = None
 
     # -- clock ------------------------------------------------------------
+    # The clock is three numbers (the last batch seen, the greatest event
+    # time before it and at it, as epoch micros): a small JSON file per
+    # micro-batch, written and read through the Hadoop file system.
     def _read_clock(self, batch_id: int):
-        v = versions.latest_before(self.spark, self.clock_root, batch_id)
-        rows = versions.read_version(self.spark, self.clock_root, v, CLOCK_SCHEMA).collect()
-        return rows[0] if rows else None
+        if self._clocks is None:
+            self._clocks = {v: versions.read_small_json(self.spark, self.clock_root, v)
+                            for v in versions.versions(self.spark, self.clock_root)}
+        earlier = [v for v in self._clocks if v < batch_id]
+        return self._clocks[max(earlier)] if earlier else None
 
-    def _carried(self, clock):
+    def _write_clock(self, clock, batch_id: int) -> None:
+        versions.write_small_json(self.spark, self.clock_root, batch_id, clock)
+        self._clocks[batch_id] = clock
+
+    @staticmethod
+    def _carried(clock):
         """Watermark contribution of earlier micro-batches for a batch ``b``."""
         b = F.col("batch")
-        if clock is None or clock["last_batch"] is None:
+        if not clock:
             return F.lit(None).cast("long")
         before = F.lit(clock["max_before_last"]).cast("long")
         upto = F.greatest(before, F.lit(clock["max_at_last"]).cast("long"))
         return F.when(b > F.lit(clock["last_batch"]), upto).otherwise(before)
 
-    def _next_clock(self, per_batch: DataFrame, clock):
-        rows = per_batch.select("batch", "mx")
-        if clock is not None and clock["last_batch"] is not None:
-            old = self.spark.createDataFrame(
-                [(clock["last_batch"] - 1, clock["max_before_last"]), (clock["last_batch"], clock["max_at_last"])],
-                "batch long, mx long")
-            rows = rows.unionByName(old)
-        last = rows.agg(F.max("batch")).collect()[0][0]
-        summary = rows.agg(F.max(F.when(F.col("batch") < last, F.col("mx"))).alias("before"),
-                           F.max(F.when(F.col("batch") == last, F.col("mx"))).alias("at")).collect()[0]
-        return last, summary["before"], summary["at"]
+    @staticmethod
+    def _advance(clock, summary):
+        """The clock after this micro-batch, from its newest batch: the batch,
+        its watermark (the greatest event time before it) and its own maximum."""
+        if summary is None or summary["batch"] is None:
+            return clock
+        last, before, at = summary["batch"], summary["watermark"], summary["mx"]
+        if clock and clock["last_batch"] is not None:
+            if last < clock["last_batch"]:
+                return clock
+            if last == clock["last_batch"]:
+                before = clock["max_before_last"]
+                at = max(v for v in (clock["max_at_last"], at) if v is not None)
+        return {"last_batch": last, "max_before_last": before, "max_at_last": at}
 
     # -- one micro-batch ----------------------------------------------------
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
-        spark = self.spark
         partials = (rows.groupBy("location", "window_start", "batch")
                     .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("temperature").cast("long")).alias("s"),
                          F.max("event_time").alias("mx"))).persist()
         try:
-            if partials.isEmpty():
-                self._carry_over(batch_id)
-                return
             clock = self._read_clock(batch_id)
-            per_batch = (partials.groupBy("batch").agg(F.max(F.unix_micros(F.col("mx"))).alias("mx"))
-                         .persist())
-            within = exclusive_running_max(per_batch, "batch", "mx", "within")
-            marks = within.select("batch", F.timestamp_micros(
-                F.greatest(F.col("within"), self._carried(clock))).alias("watermark"))
-            labelled = (partials.join(marks, "batch", "left")
+            per_batch = partials.groupBy("batch").agg(F.max(F.unix_micros(F.col("mx"))).alias("mx"))
+            # One row per arrival second of this micro-batch: bounded by the
+            # trigger (interval, maxFilesPerTrigger), so one ordered window
+            # suffices here; whole histories use the blocked running maximum.
+            earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+            marks = per_batch.select(
+                "batch", "mx", F.greatest(F.max("mx").over(earlier), self._carried(clock)).alias("watermark")
+            ).persist()
+            summary = marks.agg(F.max_by(F.struct("batch", "watermark", "mx"), "batch").alias("r")).collect()[0]["r"]
+            new_clock = self._advance(clock, summary)
+            labelled = (partials.join(marks.select("batch", F.timestamp_micros("watermark").alias("watermark")),
+                                      "batch", "left")
                         .withColumn("status", status_of(F.col("window_start"), F.col("watermark"),
                                                         self.size, self.lateness)))
-            last, before, at = self._next_clock(per_batch, clock)
-            w_next = max(t for t in (before, at) if t is not None)
-            self._merge_and_emit(labelled, batch_id, F.timestamp_micros(F.lit(w_next)))
-            versions.write_version(spark.createDataFrame([(last, before, at)], CLOCK_SCHEMA),
-                                   self.clock_root, batch_id)
-            per_batch.unpersist()
+            if new_clock:
+                w_next = max(v for v in (new_clock["max_before_last"], new_clock["max_at_last"]) if v is not None)
+                w_col = F.timestamp_micros(F.lit(w_next))
+            else:
+                w_col = F.lit(None).cast("timestamp")
+            self._merge_and_emit(labelled, batch_id, w_col)
+            self._write_clock(new_clock or {}, batch_id)
+            marks.unpersist()
         finally:
             partials.unpersist()
 
-    def _carry_over(self, batch_id: int) -> None:
-        """An empty micro-batch changes nothing; keep the versions contiguous."""
-        state = versions.read_version(self.spark, self.state_root,
-                                      versions.latest_before(self.spark, self.state_root, batch_id), STATE_SCHEMA)
-        versions.write_version(state, self.state_root, batch_id)
-        clock = self._read_clock(batch_id)
-        versions.write_version(self.spark.createDataFrame([tuple(clock)] if clock else [], CLOCK_SCHEMA),
-                               self.clock_root, batch_id)
-        self.sink(self.spark.createDataFrame([], PANE_SCHEMA if self.mode == "panes" else RESULT_SCHEMA),
-                  batch_id)
-
     def _merge_and_emit(self, labelled: DataFrame, batch_id: int, w_next) -> None:
-        spark = self.spark
-        old = versions.read_version(spark, self.state_root,
-                                    versions.latest_before(spark, self.state_root, batch_id), STATE_SCHEMA)
+        """Merge labelled partials into the open-window state with one
+        shuffle: state rows, on-time partials and late partials are unioned
+        and a window over (location, window) gives every group's totals and
+        the running sums of its late panes; a grouping on the same keys
+        (no further exchange) gives the new state."""
         key = ["location", "window_start"]
-        new_on = (labelled.where(F.col("status") == ON_TIME).groupBy(*key)
-                  .agg(F.sum("n").alias("new_on_n"), F.sum("s").alias("new_on_s")))
-        late = labelled.where(F.col("status") == LATE).select(*key, "batch", "n", "s")
-        late_tot = late.groupBy(*key).agg(F.sum("n").alias("late_n"), F.sum("s").alias("late_s"),
-                                          F.count(F.lit(1)).cast("int").alias("late_steps"))
-        merged = old.join(new_on, key, "full").join(late_tot, key, "full")
-
-        def z(c, t="long"):
-            return F.coalesce(F.col(c), F.lit(0).cast(t))
+        old = self._read_state(batch_id)
+        zero, no = F.lit(0).cast("long"), F.lit(False)
+        state_rows = old.select(
+            *key, F.lit(0).alias("kind"), F.lit(None).cast("long").alias("batch"), "on_n", "on_s",
+            F.col("tot_n").alias("all_n"), F.col("tot_s").alias("all_s"), F.col("on_emitted").alias("emitted"),
+            "next_pane", F.lit(0).alias("is_late"))
+        on_rows = labelled.where(F.col("status") == ON_TIME).select(
+            *key, F.lit(1).alias("kind"), F.lit(None).cast("long").alias("batch"), F.col("n").alias("on_n"),
+            F.col("s").alias("on_s"), F.col("n").alias("all_n"), F.col("s").alias("all_s"), no.alias("emitted"),
+            F.lit(0).alias("next_pane"), F.lit(0).alias("is_late"))
+        late_rows = labelled.where(F.col("status") == LATE).select(
+            *key, F.lit(2).alias("kind"), "batch", zero.alias("on_n"), zero.alias("on_s"),
+            F.col("n").alias("all_n"), F.col("s").alias("all_s"), no.alias("emitted"),
+            F.lit(0).alias("next_pane"), F.lit(1).alias("is_late"))
+        rows = state_rows.unionByName(on_rows).unionByName(late_rows)
 
-        end = window_end(F.col("window_start"), self.size)
+        group = Window.partitionBy(*key)
+        running = Window.partitionBy(*key).orderBy("kind", "batch").rowsBetween(
+            Window.unboundedPreceding, Window.currentRow)
         end_us = F.unix_micros(F.col("window_start")) + F.lit(to_micros(self.size))
         w_us = F.unix_micros(w_next)
-        merged = merged.select(
-            *key, end.alias("window_end"),
-            (z("on_n") + z("new_on_n")).alias("on_n"), (z("on_s") + z("new_on_s")).alias("on_s"),
-            F.coalesce(F.col("on_emitted"), F.lit(False)).alias("was_emitted"),
-            (z("tot_n") + z("new_on_n")).alias("base_n"), (z("tot_s") + z("new_on_s")).alias("base_s"),
-            z("late_n").alias("late_n"), z("late_s").alias("late_s"),
-            z("late_steps", "int").alias("late_steps"), z("next_pane", "int").alias("next_pane"),
-            ((z("new_on_n") + z("late_n")) > 0).alias("changed"),
-            (w_us >= end_us + F.lit(to_micros(self.lateness))).alias("expire"),
-            (w_us >= end_us).alias("closed"))
-        merged = merged.withColumn("emit_on", ~F.col("was_emitted") & (F.col("on_n") > 0) & F.col("closed"))
-        merged = merged.withColumn("tot_n", F.col("base_n") + F.col("late_n")) \
-                       .withColumn("tot_s", F.col("base_s") + F.col("late_s")).persist()
+        g_on_n = F.sum("on_n").over(group)
+        was_emitted = F.max(F.col("emitted").cast("int")).over(group) == 1
+        closed = F.coalesce(w_us >= end_us, F.lit(False))
+        windowed = rows.select(
+            *key, "kind", "batch", "all_n", "all_s", "is_late",
+            g_on_n.alias("g_on_n"), F.sum("on_s").over(group).alias("g_on_s"),
+            was_emitted.alias("was_emitted"), F.max("next_pane").over(group).alias("g_next"),
+            (~was_emitted & (g_on_n > 0) & closed).alias("emit_on"),
+            F.coalesce(w_us >= end_us + F.lit(to_micros(self.lateness)), F.lit(False)).alias("expire"),
+            F.sum("all_n").over(running).alias("cum_n"), F.sum("all_s").over(running).alias("cum_s"),
+            F.sum("is_late").over(running).alias("late_rank")).persist()
         try:
-            self.sink(self._output(merged, late), batch_id)
-            new_state = merged.where(~F.col("expire")).select(
+            groups = windowed.groupBy(*key).agg(
+                F.first("g_on_n").alias("on_n"), F.first("g_on_s").alias("on_s"),
+                F.first("was_emitted").alias("was_emitted"), F.first("g_next").alias("next_pane"),
+                F.first("emit_on").alias("emit_on"), F.first("expire").alias("expire"),
+                F.sum("all_n").alias("tot_n"), F.sum("all_s").alias("tot_s"),
+                F.sum("is_late").cast("int").alias("late_steps"),
+                F.max((F.col("kind") > 0).cast("int")).alias("changed"))
+            self.sink(self._output(windowed, groups), batch_id)
+            new_state = groups.where(~F.col("expire")).select(
                 *key, "on_n", "on_s", (F.col("was_emitted") | F.col("emit_on")).alias("on_emitted"),
                 "tot_n", "tot_s",
-                (F.col("next_pane") + F.col("emit_on").cast("int") + F.col("late_steps")).alias("next_pane"))
+                (F.col("next_pane") + F.col("emit_on").cast("int") + F.col("late_steps")).cast("int")
+                .alias("next_pane"))
             versions.write_version(new_state, self.state_root, batch_id)
+            self._state_versions.add(batch_id)
         finally:
-            merged.unpersist()
+            windowed.unpersist()
+
+    def _read_state(self, batch_id: int) -> DataFrame:
+        if self._state_versions is None:
+            self._state_versions = set(versions.versions(self.spark, self.state_root))
+        earlier = [v for v in self._state_versions if v < batch_id]
+        return versions.read_version(self.spark, self.state_root, max(earlier) if earlier else None, STATE_SCHEMA)
 
-    def _output(self, merged: DataFrame, late: DataFrame) -> DataFrame:
+    def _output(self, windowed: DataFrame, groups: DataFrame) -> DataFrame:
         key = ["location", "window_start"]
         mean = truncating_mean
+        end = window_end(F.col("window_start"), self.size).alias("window_end")
         if self.mode == "final":
-            done = merged.where(F.col("expire") & (F.col("tot_n") > 0))
-            return done.select(*key, "window_end", F.col("tot_n").alias("count"),
+            done = groups.where(F.col("expire") & (F.col("tot_n") > 0))
+            return done.select(*key, end, F.col("tot_n").alias("count"),
                                mean(F.col("tot_s"), F.col("tot_n")).alias("average_temperature"))
         if self.mode == "upsert":
-            changed = merged.where(F.col("changed"))
-            return changed.select(*key, "window_end", F.col("tot_n").alias("count"),
+            changed = groups.where(F.col("changed") == 1)
+            return changed.select(*key, end, F.col("tot_n").alias("count"),
                                   mean(F.col("tot_s"), F.col("tot_n")).alias("average_temperature"))
-        on_time = merged.where(F.col("emit_on")).select(
-            *key, "window_end", F.col("next_pane").alias("pane_index"), F.lit(ON_TIME).alias("timing"),
+        on_time = groups.where(F.col("emit_on")).select(
+            *key, end, F.col("next_pane").cast("int").alias("pane_index"), F.lit(ON_TIME).alias("timing"),
             F.col("on_n").alias("count"), mean(F.col("on_s"), F.col("on_n")).alias("average_temperature"))
-        bases = merged.select(*key, "window_end", "base_n", "base_s",
-                              (F.col("next_pane") + F.col("emit_on").cast("int")).alias("first_late"))
-        order = Window.partitionBy(*key).orderBy("batch")
-        running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        steps = late.join(bases, key, "inner").select(
-            *key, "window_end",
-            (F.col("first_late") + F.row_number().over(order) - 1).cast("int").alias("pane_index"),
-            F.lit(LATE).alias("timing"),
-            (F.col("base_n") + F.sum("n").over(running)).alias("count"),
-            (F.col("base_s") + F.sum("s").over(running)).alias("_s"))
-        late_panes = steps.select(*key, "window_end", "pane_index", "timing", "count",
-                                  mean(F.col("_s"), F.col("count")).alias("average_temperature"))
-        return on_time.unionByName(late_panes)
+        late = windowed.where(F.col("kind") == 2).select(
+            *key, end,
+            (F.col("g_next") + F.col("emit_on").cast("int") + F.col("late_rank") - 1).cast("int").alias("pane_index"),
+            F.lit(LATE).alias("timing"), F.col("cum_n").alias("count"),
+            mean(F.col("cum_s"), F.col("cum_n")).alias("average_temperature"))
+        return on_time.unionByName(late)
 
     # -- end of input ---------------------------------------------------------
     def finish(self) -> int | None:

@@ -8,6 +8,8 @@ after a restart, which makes the whole step exactly-once.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -33,6 +35,32 @@ def versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(out)
 
 
+def write_small_json(spark: SparkSession, root: str, batch_id: int, value: dict) -> None:
+    """Write a few scalars as ``batch=<id>/value.json`` plus a ``_SUCCESS`` marker."""
+    fs, _ = _fs(spark, root)
+    jvm = spark._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(version_path(root, batch_id))
+    fs.mkdirs(folder)
+    out = fs.create(jvm.org.apache.hadoop.fs.Path(folder, "value.json"), True)
+    try:
+        out.write(bytearray(json.dumps(value).encode("utf-8")))
+    finally:
+        out.close()
+    fs.create(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS"), True).close()
+
+
+def read_small_json(spark: SparkSession, root: str, batch_id: int) -> dict:
+    fs, _ = _fs(spark, root)
+    jvm = spark._jvm
+    stream = fs.open(jvm.org.apache.hadoop.fs.Path(version_path(root, batch_id), "value.json"))
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        text = reader.readLine()
+    finally:
+        stream.close()
+    return json.loads(text) if text else {}
+
+
 def latest_before(spark: SparkSession, root: str, batch_id: int) -> int | None:
     earlier = [v for v in versions(spark, root) if v < batch_id]
     return earlier[-1] if earlier else None
