@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streamlens.functions.weather import format_statistics
-from streamlens.functions.windows import window_start
+from streamlens.functions.windows import window_end, window_start
 from streamlens.operators.measurements import WEATHER_FILE_NAME, with_parsed
 from streamlens.operators.panes import shard_of
 from streamlens.sources.text_files import numbered_lines
@@ -32,26 +32,31 @@ SHARDS = 2
 
 
 def write_pane_files(panes: DataFrame, out_dir: str, shards: int = SHARDS) -> None:
-    """Write pane lines as text, one folder per window, pane index and shard;
-    each such folder gets one file. Overwrites ``out_dir`` whole, so a retried
-    batch rewrites its files."""
+    """Write pane lines as text, one folder per window, pane index, timing and
+    shard; each such folder gets exactly one file. Overwrites ``out_dir``
+    whole, so a retried batch rewrites its files.
+
+    The output is many small files, so the write is spread over the session's
+    default parallelism with an explicit partition count (a plain
+    ``repartition(cols)`` would let adaptive execution coalesce it into one
+    writing task); each (window, pane, timing, shard) lands in one task."""
     lines = panes.select(
         F.unix_millis(F.col("window_start")).alias("window_start_ms"),
-        F.unix_millis(F.col("window_end")).alias("window_end_ms"),
         "pane_index", "timing",
         format_statistics(F.col("location"), F.col("count"), F.col("average_temperature")).alias("value"))
     lines = lines.withColumn("shard", shard_of("value", shards))
-    parts = ["window_start_ms", "window_end_ms", "pane_index", "timing", "shard"]
-    (lines.repartition(*parts).write.mode("overwrite").partitionBy(*parts).text(out_dir))
+    parts = ["window_start_ms", "pane_index", "timing", "shard"]
+    writers = panes.sparkSession.sparkContext.defaultParallelism
+    (lines.repartition(writers, *parts).sortWithinPartitions(*parts)
+     .write.mode("overwrite").partitionBy(*parts).text(out_dir))
 
 
-def read_pane_files(spark: SparkSession, root: str) -> DataFrame:
+def read_pane_files(spark: SparkSession, root: str, size: timedelta = WINDOW) -> DataFrame:
     """Every written pane line with its window, pane index, timing and shard."""
-    schema = ("value string, batch long, window_start_ms long, window_end_ms long, pane_index int, "
-              "timing string, shard int")
+    schema = "value string, batch long, window_start_ms long, pane_index int, timing string, shard int"
     df = spark.read.schema(schema).option("basePath", root).text(root)
-    return df.select(F.timestamp_millis(F.col("window_start_ms")).alias("window_start"),
-                     F.timestamp_millis(F.col("window_end_ms")).alias("window_end"),
+    start = F.timestamp_millis(F.col("window_start_ms"))
+    return df.select(start.alias("window_start"), window_end(start, size).alias("window_end"),
                      "pane_index", "timing", "shard", F.col("value").alias("line"))
 
 

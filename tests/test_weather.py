@@ -39,7 +39,7 @@ def test_strict_parse_fails_on_a_bad_line(spark):
 
 
 @settings(max_examples=25, deadline=None)
-@given(st.lists(st.tuples(st.text(alphabet=st.characters(blacklist_characters=",\r\n"), max_size=8),
+@given(st.lists(st.tuples(st.text(alphabet=st.characters(blacklist_characters=",\r\n", blacklist_categories=("Cs",)), max_size=8),
                           st.integers(-2**31, 2**31 - 1)), min_size=1, max_size=8))
 def test_format_then_parse_round_trips(spark, rows):
     df = spark.createDataFrame([(i, loc, t) for i, (loc, t) in enumerate(rows)],
