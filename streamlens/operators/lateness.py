@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlens.functions.windows import to_micros
+from streamlens.session import materialize
 
 ON_TIME = "on_time"
 LATE = "late"
@@ -61,6 +62,9 @@ def batch_watermarks(rows: DataFrame, batch_col: str = "batch", time_col: str =
     """``(batch, watermark)`` for every batch holding rows: the greatest
     ``time_col`` of rows in earlier batches."""
     per_batch = rows.groupBy(batch_col).agg(F.max(time_col).alias("_batch_max"))
+    # One row per arrival second, read by every level of the running maximum:
+    # materialised once so the rows behind it are scanned once for it.
+    per_batch = materialize(per_batch)
     return exclusive_running_max(per_batch, batch_col, "_batch_max", "watermark")
 
 

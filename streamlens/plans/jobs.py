@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from streamlens.functions.text import has_prefix, lower_text
 from streamlens.functions.weather import format_statistics
 from streamlens.operators.letters import count_letters
-from streamlens.operators.measurements import WEATHER_FILE_NAME, with_parsed
+from streamlens.operators.measurements import WEATHER_FILE_NAME, split_parsed, with_parsed
 from streamlens.operators.statistics import windowed_statistics
 from streamlens.sources.text_files import read_lines, read_numbered_lines, write_lines
 
@@ -59,11 +59,10 @@ def weather_statistics_batch_job(spark: SparkSession, folder: str, output_path:
     lines = read_numbered_lines(spark, folder, WEATHER_GLOB)
     lines = lines.where(F.col("file_name").rlike(WEATHER_FILE_NAME))
     parsed = with_parsed(lines, "line")
-    (parsed.where(F.col("reason").isNotNull())
-     .select("file_path", "line_no", "line", "reason")
+    (split_parsed(parsed, False, ("file_path", "line_no", "line", "reason"))
      .write.mode("overwrite").parquet(quarantine_path))
-    good = parsed.where(F.col("reason").isNull()).select(
-        "location", "temperature", F.col("modified_at").alias("event_time"))
+    good = split_parsed(parsed, True, ("location", "temperature", "modified_at")).withColumnRenamed(
+        "modified_at", "event_time")
     stats = windowed_statistics(good, size)
     stats = stats.withColumn("line", format_statistics(F.col("location"), F.col("count"),
                                                        F.col("average_temperature")))

@@ -141,9 +141,10 @@ def _watched_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed lines of the files a folder watch reads, with event time and batch."""
     lines = _weather_lines(spark, data_dir)
     read = lines_of(lines, first_arrivals(lines))
-    parsed = measurements.with_parsed(read).where(F.col("reason").isNull())
-    return parsed.select("line_id", "file_path", "location", "temperature",
-                         F.col("modified_at").alias("event_time"), F.col("arrived_at").alias("arrival_time"))
+    good = measurements.split_parsed(measurements.with_parsed(read), True,
+                                     ("line_id", "file_path", "location", "temperature", "modified_at", "arrived_at"))
+    return good.select("line_id", "file_path", "location", "temperature",
+                       F.col("modified_at").alias("event_time"), F.col("arrived_at").alias("arrival_time"))
 
 
 def file_line_lateness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,3 +60,11 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the checkpoint root, unique to this call."""
     root = checkpoint_root(spark)
     return os.path.join(root.rstrip("/"), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the
+    written copy: the plan above it is computed once, and a lost executor
+    does not send the job back to the source."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
