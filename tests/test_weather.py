@@ -144,3 +144,13 @@ def test_running_max_spans_blocks(spark):
     df = spark.createDataFrame(rows, "b long, v long")
     got = sorted(tuple(r) for r in exclusive_running_max(df, "b", "v", "prior").collect())
     assert got == [(0, None), (3599, 5), (3600, 5), (86399, 5), (86400, 9), (90000, 9), (200000, 9)]
+
+
+def test_strict_parse_fails_for_any_action(spark):
+    df = spark.createDataFrame([(1, "Oslo,5"), (2, "Oslo")], "line_id long, line string")
+    strict = measurements.parse_measurements_strict(df)
+    with pytest.raises(Exception, match="bad weather line"):
+        strict.count()
+    good = spark.createDataFrame([(1, "Oslo,5"), (2, "Rome,-1,x")], "line_id long, line string")
+    assert sorted(tuple(r) for r in measurements.parse_measurements_strict(good).collect()) == \
+        [("Oslo", 5), ("Rome", -1)]
