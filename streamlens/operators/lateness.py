@@ -33,6 +33,11 @@ LATENESS = timedelta(seconds=20)
 # Block sizes (in batch seconds) of the running-maximum levels: hours, then days.
 BLOCK_FANOUTS = (3600, 24)
 
+# Per-batch tables up to this many rows (about 23 days of arrival seconds,
+# tens of megabytes) take the running maximum in one window task; larger
+# ones use the blocked levels.
+SINGLE_WINDOW_ROWS = 2_000_000
+
 
 def arrival_batch(ts: Column) -> Column:
     """Batch number of an arrival timestamp: its whole second since the epoch."""
@@ -63,9 +68,11 @@ def batch_watermarks(rows: DataFrame, batch_col: str = "batch", time_col: str =
     ``time_col`` of rows in earlier batches."""
     per_batch = rows.groupBy(batch_col).agg(F.max(time_col).alias("_batch_max"))
     # One row per arrival second, read by every level of the running maximum:
-    # materialised once so the rows behind it are scanned once for it.
+    # materialised once so the rows behind it are scanned once for it. Its
+    # counted size decides whether one ordered window may hold it.
     per_batch = materialize(per_batch)
-    return exclusive_running_max(per_batch, batch_col, "_batch_max", "watermark")
+    fanouts = () if per_batch.count() <= SINGLE_WINDOW_ROWS else BLOCK_FANOUTS
+    return exclusive_running_max(per_batch, batch_col, "_batch_max", "watermark", fanouts)
 
 
 def status_of(window_start_col: Column, watermark: Column, size: timedelta,
