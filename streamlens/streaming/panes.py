@@ -74,6 +74,7 @@ class PaneProcessor:
         self.lateness = lateness
         self._state_versions: set[int] | None = None
         self._clocks: dict[int, dict] | None = None
+        self._written: list[int] = []
 
     # -- clock ------------------------------------------------------------
     # The clock is three numbers (the last batch seen, the greatest event
@@ -143,6 +144,7 @@ class PaneProcessor:
                 w_col = F.lit(None).cast("timestamp")
             self._merge_and_emit(labelled, batch_id, w_col)
             self._write_clock(new_clock or {}, batch_id)
+            self._prune(batch_id)
             marks.unpersist()
         finally:
             partials.unpersist()
@@ -205,6 +207,19 @@ class PaneProcessor:
         finally:
             windowed.unpersist()
 
+    def _prune(self, batch_id: int) -> None:
+        """Keep the two newest state and clock versions; delete older ones
+        that this processor wrote during this run."""
+        self._written.append(batch_id)
+        keep = sorted(set(self._written))[-2:]
+        for v in sorted(set(self._written)):
+            if v not in keep and v < batch_id:
+                versions.remove_version(self.spark, self.state_root, v)
+                versions.remove_version(self.spark, self.clock_root, v)
+                self._state_versions.discard(v)
+                self._clocks.pop(v, None)
+        self._written = keep
+
     def _read_state(self, batch_id: int) -> DataFrame:
         if self._state_versions is None:
             self._state_versions = set(versions.versions(self.spark, self.state_root))

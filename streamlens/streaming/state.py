@@ -74,3 +74,10 @@ def read_version(spark: SparkSession, root: str, batch_id: int | None, schema: s
 
 def write_version(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(version_path(root, batch_id))
+
+
+def remove_version(spark: SparkSession, root: str, batch_id: int) -> None:
+    """Delete one version folder (only ever called for versions the caller
+    wrote itself in the same run)."""
+    fs, _ = _fs(spark, root)
+    fs.delete(spark._jvm.org.apache.hadoop.fs.Path(version_path(root, batch_id)), True)

@@ -29,12 +29,13 @@ def start_greeting_review_stream(spark: SparkSession, input_dir: str, output_dir
                                  prefix: str = "hello", available_now: bool = False,
                                  max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append the lower-cased lines starting with ``prefix`` of every new file
-    as text, in one folder per source file (``source_file=<path>``)."""
+    as JSON lines (text, one ``{"file_path", "line"}`` record per kept line).
+    The file sink's log makes the output exactly-once across restarts."""
     lines = text_files_stream(spark, input_dir, max_files_per_trigger=max_files_per_trigger)
-    kept = (lines.select(_relative("file_path", input_dir).alias("source_file"),
-                         lower_text(F.col("value")).alias("value"))
-            .where(has_prefix(F.col("value"), prefix)))
-    writer = (kept.writeStream.format("text").partitionBy("source_file").outputMode("append")
+    kept = (lines.select(_relative("file_path", input_dir).alias("file_path"),
+                         lower_text(F.col("value")).alias("line"))
+            .where(has_prefix(F.col("line"), prefix)))
+    writer = (kept.writeStream.format("json").outputMode("append")
               .option("path", output_dir).option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
     return writer.start()
@@ -42,8 +43,7 @@ def start_greeting_review_stream(spark: SparkSession, input_dir: str, output_dir
 
 def read_greeting_output(spark: SparkSession, output_dir: str) -> DataFrame:
     """The committed output of the greeting stream: ``(file_path, line)``."""
-    df = spark.read.schema("value string, source_file string").text(output_dir)
-    return df.select(F.col("source_file").alias("file_path"), F.col("value").alias("line"))
+    return spark.read.schema("file_path string, line string").json(output_dir)
 
 
 def start_letter_count_stream(spark: SparkSession, input_dir: str, output_dir: str, checkpoint_dir: str,
