@@ -63,3 +63,8 @@ def lower_text(text: Column) -> Column:
 def has_prefix(text: Column, prefix: str) -> Column:
     """Code-point prefix test: case-sensitive, no trimming or normalisation."""
     return text.startswith(prefix)
+
+
+def format_letter_count(letter: Column, count: Column) -> Column:
+    """``(L,n)``: a letter and its count as one output line."""
+    return F.format_string("(%s,%d)", letter, count)

@@ -39,10 +39,15 @@ def letter_transform(text_col: str = "text"):
     return apply
 
 
+def count_per_element(df: DataFrame, col: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Occurrences of each value of ``col`` (per ``keys``): ``(*keys, col, count)``."""
+    return df.groupBy(*keys, col).agg(F.count(F.lit(1)).alias("count"))
+
+
 def count_characters(df: DataFrame, text_col: str = "text") -> DataFrame:
     """Histogram of every code point exactly as written: ``(character, count)``."""
     chars = df.select(F.explode(code_points(F.col(text_col))).alias("character"))
-    return chars.groupBy("character").agg(F.count(F.lit(1)).alias("count"))
+    return count_per_element(chars, "character")
 
 
 def character_occurrences(df: DataFrame, id_col: str = "line_id", text_col: str = "text",

@@ -37,12 +37,22 @@ def _as_column_fn(f: ColumnFn | PythonFn) -> ColumnFn:
     return f
 
 
+def map_rows(df: DataFrame, f: ColumnFn | PythonFn, col: str = "line",
+             keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
+    """``(*keep, f(col))`` for every row: a one-to-one user function."""
+    return df.select(*keep, _as_column_fn(f)(F.col(col)).alias(col))
+
+
+def filter_rows(df: DataFrame, p: ColumnFn | PythonFn, col: str = "line") -> DataFrame:
+    """Rows where the user predicate ``p(col)`` holds."""
+    predicate = p if not isinstance(p, PythonFn) else _as_column_fn(PythonFn(p.fn, T.BooleanType()))
+    return df.where(predicate(F.col(col)))
+
+
 def map_filter_rows(df: DataFrame, f: ColumnFn | PythonFn, p: ColumnFn | PythonFn,
                     col: str = "line", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """``(*keep, f(col))`` for every row where ``p(f(col))`` holds."""
-    mapped = df.select(*keep, _as_column_fn(f)(F.col(col)).alias(col))
-    predicate = p if not isinstance(p, PythonFn) else _as_column_fn(PythonFn(p.fn, T.BooleanType()))
-    return mapped.where(predicate(F.col(col)))
+    return filter_rows(map_rows(df, f, col, keep), p, col)
 
 
 def flat_map_rows(df: DataFrame, g: ColumnFn | PythonFn, col: str = "line",

@@ -13,7 +13,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.functions.text import has_prefix, lower_text
+from streamlens.functions.text import format_letter_count, has_prefix, lower_text
 from streamlens.functions.weather import format_statistics
 from streamlens.operators.letters import count_letters
 from streamlens.operators.measurements import WEATHER_FILE_NAME, split_parsed, with_parsed
@@ -39,7 +39,7 @@ def letter_count_job(spark: SparkSession, input_paths: str | list[str], output_p
     ``(L,n)`` line per letter. Returns the written lines, read back."""
     lines = read_lines(spark, input_paths)
     counts = count_letters(lines, "value")
-    formatted = counts.select(F.format_string("(%s,%d)", F.col("letter"), F.col("count")).alias("value"))
+    formatted = counts.select(format_letter_count(F.col("letter"), F.col("count")).alias("value"))
     # The result has one row per distinct letter: a handful of output files suffice.
     write_lines(formatted.coalesce(1), output_path)
     return spark.read.text(output_path).select(F.col("value").alias("line"))

@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 LINE_BREAK = r"\r\n|\r|\n"
 
 
+def with_event_time(df: DataFrame, col: str = "event_time") -> DataFrame:
+    """Give rows read from files their file's modification time as event
+    time: text lines carry no timestamp of their own, and the modification
+    time stays the same when the files are read again."""
+    return df.withColumn(col, F.col("_metadata.file_modification_time"))
+
+
 def read_lines(spark: SparkSession, path: str | list[str], glob: str | None = None) -> DataFrame:
     """One row per line (``value``) of every file under ``path`` (recursively),
     with ``file_path`` and ``modified_at`` from the file metadata."""
@@ -38,10 +45,12 @@ def read_numbered_lines(spark: SparkSession, path: str, glob: str | None = None)
     Files are read whole (one row per file, then split), which is how the
     line numbers are known; it suits landing files of bounded size.
     """
-    reader = spark.read.option("recursiveFileLookup", "true").option("wholetext", "true")
+    reader = spark.read.option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    files = reader.text(path).select(
+    # ``text()`` sets its own ``wholetext`` argument, so it is passed here
+    # rather than as a reader option.
+    files = reader.text(path, wholetext=True).select(
         "value", F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("modified_at"))
