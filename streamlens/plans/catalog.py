@@ -43,4 +43,5 @@ QUERIES = {
     "watched_weather_files": wq.watched_weather_files,
     "file_line_lateness": wq.file_line_lateness,
     "file_pane_history": wq.file_pane_history,
+    "location_variants": wq.location_variants,
 }

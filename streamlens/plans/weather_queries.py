@@ -171,3 +171,10 @@ def windowed_pane_files(spark: SparkSession, data_dir: str) -> DataFrame:
     location = F.regexp_extract(F.col("line"), r"\A(.*),[^,]*,[^,]*\z", 1)
     return written.select(location.alias("location"), "window_start", "window_end", "pane_index", "timing",
                           "shard", "line")
+
+
+def location_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Location spellings that differ only in case, blanks or Unicode form."""
+    from streamlens.operators.variants import spelling_variants
+
+    return spelling_variants(_readings(spark, data_dir), "location")
