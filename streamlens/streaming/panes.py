@@ -1,6 +1,6 @@
 """Windowed statistics over a stream, with a watermark per arrival batch.
 
-Contract. A batch is one arrival second (or, for a folder watch, one
+Semantics. A batch is one arrival second (or, for a folder watch, one
 discovery). ``W(b)`` is the greatest event time in earlier batches. A row
 whose window ends at ``e`` is on time if ``W(b)`` is none or below ``e``, late
 if ``e <= W(b) < e + lateness``, else dropped. Spark's own watermark is
