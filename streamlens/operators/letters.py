@@ -21,15 +21,26 @@ def explode_letters(df: DataFrame, text_col: str = "text", keys: Sequence[str] =
     return df.select(*keys, F.explode(letters_of(F.col(text_col))).alias(out_col))
 
 
-def count_letters(df: DataFrame, text_col: str = "text", keys: Sequence[str] = ()) -> DataFrame:
+def count_letters(df: DataFrame, text_col: str = "text", keys: Sequence[str] = (),
+                  map_distinct: bool = True) -> DataFrame:
     """Case-insensitive letter histogram: ``(*keys, letter, count)``.
 
-    Letters are upper-cased with the simple one-to-one mapping before
-    counting; null texts and empty lines add nothing.
+    Letters are counted as written first, then each distinct letter is
+    upper-cased with the simple one-to-one mapping and the counts are summed:
+    the case mapping runs once per distinct letter instead of once per
+    occurrence, and the second aggregate only sees (keys x distinct letters)
+    rows. Null texts and empty lines add nothing. ``map_distinct=False``
+    maps every occurrence and aggregates once, the form a streaming query
+    (one stateful aggregate) needs.
     """
-    letters = explode_letters(df, text_col, keys, "_ch")
-    return (letters.groupBy(*keys, upper_letter(F.col("_ch")).alias("letter"))
-            .agg(F.count(F.lit(1)).alias("count")))
+    if not map_distinct:
+        letters = explode_letters(df, text_col, keys, "_ch")
+        return (letters.groupBy(*keys, upper_letter(F.col("_ch")).alias("letter"))
+                .agg(F.count(F.lit(1)).alias("count")))
+    raw = (explode_letters(df, text_col, keys, "_ch")
+           .groupBy(*keys, "_ch").agg(F.count(F.lit(1)).alias("_n")))
+    return (raw.groupBy(*keys, upper_letter(F.col("_ch")).alias("letter"))
+            .agg(F.sum("_n").alias("count")))
 
 
 def letter_transform(text_col: str = "text"):

@@ -53,7 +53,7 @@ def start_letter_count_stream(spark: SparkSession, input_dir: str, output_dir: s
     micro-batch the result replaces ``output_dir/batch=<id>`` (the newest
     complete version is the current result)."""
     lines = text_files_stream(spark, input_dir, max_files_per_trigger=max_files_per_trigger)
-    counts = count_letters(lines, "value")
+    counts = count_letters(lines, "value", map_distinct=False)
 
     def replace(result: DataFrame, batch_id: int) -> None:
         result.write.mode("overwrite").parquet(os.path.join(output_dir, f"batch={batch_id}"))
