@@ -38,8 +38,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs put state, landing copies and intermediate tables under it, so that
-    every executor sees them. It must be set by whoever owns the cluster (or
-    by the test harness); nothing here falls back to a machine-local folder.
+    every executor sees them. On a cluster it must be set by whoever owns the
+    cluster; only a single-machine (``local``) session without it gets a
+    private temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -50,7 +51,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         # A single-machine session (tests, a laptop): its local disk is shared
         # by all of its executors, so a private temporary folder will do.
         root = tempfile.mkdtemp(prefix="streamlens-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
