@@ -2,7 +2,8 @@
 
 Every job takes its input and output locations as required arguments. They
 read files with Spark's text source, so input may be any number of files of
-any size, and write sharded text output.
+any size, and write sharded text output. Output locations must not exist
+yet: a job never deletes what it did not write.
 """
 
 from __future__ import annotations
@@ -60,14 +61,14 @@ def weather_statistics_batch_job(spark: SparkSession, folder: str, output_path:
     lines = lines.where(F.col("file_name").rlike(WEATHER_FILE_NAME))
     parsed = with_parsed(lines, "line")
     (split_parsed(parsed, False, ("file_path", "line_no", "line", "reason"))
-     .write.mode("overwrite").parquet(quarantine_path))
+     .write.mode("errorifexists").parquet(quarantine_path))
     good = split_parsed(parsed, True, ("location", "temperature", "modified_at")).withColumnRenamed(
         "modified_at", "event_time")
     stats = windowed_statistics(good, size)
     stats = stats.withColumn("line", format_statistics(F.col("location"), F.col("count"),
                                                        F.col("average_temperature")))
     stats_path = os.path.join(output_path, "statistics")
-    stats.write.mode("overwrite").parquet(stats_path)
+    stats.write.mode("errorifexists").parquet(stats_path)
     written = spark.read.parquet(stats_path)
     write_lines(written, os.path.join(output_path, "lines"), "line")
     return written

@@ -57,7 +57,7 @@ def read_numbered_lines(spark: SparkSession, path: str, glob: str | None = None)
     return numbered_lines(files, "value", ("file_path", "file_name", "modified_at"))
 
 
-def write_lines(df: DataFrame, path: str, col: str = "value", mode: str = "overwrite") -> None:
+def write_lines(df: DataFrame, path: str, col: str = "value", mode: str = "errorifexists") -> None:
     """Write one column as text files, one value per line; the number of
     files follows the DataFrame's partitioning."""
     df.select(F.col(col).alias("value")).write.mode(mode).text(path)
