@@ -154,3 +154,24 @@ def test_strict_parse_fails_for_any_action(spark):
     good = spark.createDataFrame([(1, "Oslo,5"), (2, "Rome,-1,x")], "line_id long, line string")
     assert sorted(tuple(r) for r in measurements.parse_measurements_strict(good).collect()) == \
         [("Oslo", 5), ("Rome", -1)]
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["A", "B", "Ç"]), st.integers(-50, 50),
+                          st.integers(0, 90), st.integers(0, 40)), min_size=1, max_size=30))
+def test_final_pane_equals_statistics_of_kept_rows(spark, raw):
+    from streamlens.functions.windows import window_start
+    from pyspark.sql import functions as F
+    from streamlens.operators.lateness import DROPPED, arrival_batch, label_rows
+
+    # Arrival second = event second + a delay, so rows arrive out of order.
+    rows = [(loc, t, ev, ev + delay) for loc, t, ev, delay in raw]
+    df = readings(spark, rows)
+    finals = panes.final_results(panes.pane_history(df))
+    prepared = (df.withColumn("batch", arrival_batch(F.col("arrival_time")))
+                .withColumn("window_start", window_start(F.col("event_time"), 10)))
+    kept = label_rows(prepared, panes.WINDOW).where(F.col("status") != DROPPED)
+    want = statistics.windowed_statistics(kept)
+    cols = ["location", "window_start", "count", "average_temperature"]
+    assert sorted(tuple(r[c] for c in cols) for r in finals.collect()) == \
+        sorted(tuple(r[c] for c in cols) for r in want.collect())
