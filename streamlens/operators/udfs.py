@@ -133,10 +133,10 @@ def combine_per_key(df: DataFrame, combiner: Combiner, key: str = "location",
     """
     rows = df.where(F.col(key).isNotNull() & F.col(value).isNotNull()).select(key, value)
     key_type = rows.schema[key].dataType.simpleString()
-    acc_schema = T._parse_datatype_string(combiner.accumulator_schema)
+    acc_schema = T.StructType.fromDDL(combiner.accumulator_schema)
     acc_fields = [f.name for f in acc_schema.fields]
     partial_schema = f"{key} {key_type}, {combiner.accumulator_schema}"
-    out_fields = [f.name for f in T._parse_datatype_string(combiner.output_schema).fields]
+    out_fields = [f.name for f in T.StructType.fromDDL(combiner.output_schema).fields]
 
     def fold(batches: Iterator[pd.DataFrame]) -> Iterable[pd.DataFrame]:
         accs: dict[Any, tuple] = {}
