@@ -25,16 +25,19 @@ def first_arrivals(lines: DataFrame, path_col: str = "file_path", arrived_col: s
                    modified_col: str = "modified_at") -> DataFrame:
     """The arrival at which each matching path is read: its earliest."""
     arrivals = file_arrivals(lines, path_col, arrived_col, modified_col)
-    first = arrivals.groupBy(path_col).agg(F.min(F.struct(arrived_col, modified_col, "lines")).alias("a"))
-    return first.select(path_col, f"a.{arrived_col}", f"a.{modified_col}", "a.lines")
+    # min / min_by over fixed-width columns keep this a hash aggregate.
+    return arrivals.groupBy(path_col).agg(
+        F.min(arrived_col).alias(arrived_col), F.min_by(modified_col, arrived_col).alias(modified_col),
+        F.min_by("lines", arrived_col).alias("lines"))
 
 
 def latest_arrivals(lines: DataFrame, path_col: str = "file_path", arrived_col: str = "arrived_at",
                     modified_col: str = "modified_at") -> DataFrame:
     """The arrival a folder shows now for each matching path: its latest."""
     arrivals = file_arrivals(lines, path_col, arrived_col, modified_col)
-    last = arrivals.groupBy(path_col).agg(F.max(F.struct(arrived_col, modified_col, "lines")).alias("a"))
-    return last.select(path_col, f"a.{arrived_col}", f"a.{modified_col}", "a.lines")
+    return arrivals.groupBy(path_col).agg(
+        F.max(arrived_col).alias(arrived_col), F.max_by(modified_col, arrived_col).alias(modified_col),
+        F.max_by("lines", arrived_col).alias("lines"))
 
 
 def lines_of(lines: DataFrame, arrivals: DataFrame, path_col: str = "file_path",
