@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlens.functions.windows import to_micros
-from streamlens.session import materialize
+from streamlens.session import written_table
 
 ON_TIME = "on_time"
 LATE = "late"
@@ -70,7 +70,7 @@ def batch_watermarks(rows: DataFrame, batch_col: str = "batch", time_col: str =
     # One row per arrival second, read by every level of the running maximum:
     # materialised once so the rows behind it are scanned once for it. Its
     # counted size decides whether one ordered window may hold it.
-    per_batch = materialize(per_batch)
+    per_batch = written_table(per_batch, "batch-times")
     fanouts = () if per_batch.count() <= SINGLE_WINDOW_ROWS else BLOCK_FANOUTS
     return exclusive_running_max(per_batch, batch_col, "_batch_max", "watermark", fanouts)
 

@@ -22,7 +22,7 @@ from streamlens.functions.windows import truncating_mean, window_end, window_sta
 from streamlens.operators.lateness import (DROPPED, LATE, LATENESS, ON_TIME, arrival_batch,
                                            batch_watermarks, status_of)
 from streamlens.operators.statistics import WINDOW, usable_rows
-from streamlens.session import materialize
+from streamlens.session import written_table
 
 PANE_COLUMNS = ["location", "window_start", "window_end", "pane_index", "timing", "count",
                 "average_temperature"]
@@ -50,7 +50,7 @@ def labelled_partials(arrivals: DataFrame, size: timedelta = WINDOW,
                       lateness: timedelta = LATENESS) -> DataFrame:
     # The partials feed both the watermarks and the labelling: materialised
     # once, so the rows behind them are read once.
-    partials = materialize(batch_partials(arrivals))
+    partials = written_table(batch_partials(arrivals), "pane-partials")
     marks = batch_watermarks(partials, "batch", "max_event_time")
     joined = partials.join(marks, "batch", "left")
     return joined.withColumn("status", status_of(F.col("window_start"), F.col("watermark"), size, lateness))

@@ -7,7 +7,10 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Scratch folders made by this process, for remove_scratch.
+_scratch: list[str] = []
 
 # Settings every job here benefits from: adaptive execution (runtime
 # broadcast decisions, partition coalescing, skew splitting), UTC session time
@@ -23,11 +26,14 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", app_name: str = "streamlens",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the recommended settings."""
+                  extra: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with the recommended settings plus ``extra``.
+
+    The number of shuffle partitions stays Spark's own unless ``extra`` sets it:
+    it depends on the data and the cluster, not on this library.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -59,12 +65,27 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the checkpoint root, unique to this call."""
     root = checkpoint_root(spark)
-    return os.path.join(root.rstrip("/"), f"{purpose}-{uuid.uuid4().hex[:12]}")
+    path = os.path.join(root.rstrip("/"), f"{purpose}-{uuid.uuid4().hex[:12]}")
+    _scratch.append(path)
+    return path
+
+
+def written_table(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet to the shared checkpoint folder and read it back.
+
+    The plan above it runs once, a lost executor does not send the job back to
+    the source, and the planner knows the table's real size, so it broadcasts
+    it in later joins exactly when it is small enough.
+    """
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and continue from the
-    written copy: the plan above it is computed once, and a lost executor
-    does not send the job back to the source."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def remove_scratch(spark: SparkSession) -> None:
+    """Delete every scratch folder this process has made. Call it once the
+    results built on them have been consumed; results read
+    afterwards would miss their files."""
+    while _scratch:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_scratch.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
