@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.llm import bitplanes, edits, fingerprints, mixing, packing, topk_search
+from streamlens.llm import bitplanes, edits, fingerprints, jaccard_join, mixing, packing, quality, secret_scan, topk_search, warc
+from streamlens.llm import personal_data as personal_data_spans
 from streamlens.session import scratch_dir, written_table
 from streamlens.sources.tables import read_table
 
@@ -61,3 +62,58 @@ def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         fingerprints.as_text(F.col("edited")).alias("edited_fingerprint"),
         fingerprints.likeness(F.col("own"), F.col("edited")).alias("near_edited"),
         fingerprints.likeness(F.col("own"), F.col("next")).alias("near_next")))
+
+
+def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near copies each document belongs to."""
+    return jaccard_join.similar_texts(read_table(spark, data_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, with a digest of the four basic kinds."""
+    found = personal_data_spans.find_personal_data(read_table(spark, data_dir, "documents"))
+    basic = ("email", "ip", "card", "phone")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, basic),
+                        F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(*basic))), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
+
+
+def held_out(doc_id: Column) -> Column:
+    """A third of the documents, chosen by id, whose labels no model sees."""
+    return F.crc32(doc_id.cast("string")) % 3 == 1
+
+
+def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality scores of all documents from a model fitted on two thirds of the labels."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").where(~held_out(F.col("doc_id")))
+    model = quality.train_quality(docs, labels)
+    return quality.score_quality(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every candidate for a leaked secret in the documents, with the forest's verdict.
+
+    The tables hold no labelled findings, so the forest learns from those
+    that a rule can label for certain.
+    """
+    findings = written_table(secret_scan.find_candidates(read_table(spark, data_dir, "documents"), path="source"), "findings")
+    model = secret_scan.train_forest(secret_scan.certain_labels(findings))
+    return secret_scan.judge(findings, model).select(
+        "doc_id", "place", "part", F.length("candidate").alias("length"), F.sha2("candidate", 256).alias("candidate_sha256"),
+        "score", "is_secret")
+
+
+def web_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as WARC files, read them back and report each page's record."""
+    path = scratch_dir(spark, "warc")
+    warc.write_warc(read_table(spark, data_dir, "pages"), path)
+    return warc.read_warc(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
