@@ -10,10 +10,12 @@ Three things keep the matrix small and the comparisons few:
 
 * Texts with equal sets count once.
 * Two sets that are similar enough share a token among the first quarter of
-  their tokens in any fixed order, so the matrix needs these only. The order
-  puts rare tokens first; passages that many documents repeat then hardly ever
-  bring texts together. Frequencies come from a table of hashed counters of fixed
-  size over all texts: a rough count costs time, never a link.
+  their tokens in any fixed order, and each further token looked at must be shared
+  too. The matrix therefore needs some 30 per cent of the tokens only, and the
+  overlap it must show grows with the size of a text. The order puts rare tokens
+  first; passages that many documents repeat then hardly ever bring texts
+  together. Frequencies come from a table of hashed counters of fixed size over
+  all texts: a rough count costs time, never a link.
 * Each text is first compared with the best connected text near it. Those that
   match form a group with it, known to belong together, and are never compared
   with each other.
@@ -26,7 +28,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.llm.components import components
@@ -36,12 +38,15 @@ from streamlens.session import written_table
 # Similarity threshold in per cent.
 PERCENT = 75
 
+# Tokens looked at beyond the first quarter, in per cent of a set.
+EXTRA = 5
+
 # Counters of the frequency table. More of them tell frequent tokens of larger
 # corpora apart; the table has a byte for each in every task.
-COUNTER_BITS = 21
+COUNTER_BITS = 24
 _SLICES = 64
 
-# First-quarter tokens that one task collates, and set elements in one group.
+# Leading tokens that one task collates, and set elements in one group.
 BUCKET_TOKENS = 2_000_000
 GROUP_TOKENS = 1 << 17
 # Texts compared with one group by one task.
@@ -53,21 +58,15 @@ def _frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
     width = (1 << COUNTER_BITS) // _SLICES
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << COUNTER_BITS, np.int64)
+        counts = np.zeros(1 << COUNTER_BITS, "<u4")
         for batch in batches:
-            waiting = []
             for tokens in shingle_sets(batch["text"]):
-                waiting.append(tokens)
-                if len(waiting) == 1000:
-                    counts += np.bincount(_cell(np.concatenate(waiting)), minlength=len(counts))
-                    waiting = []
-            if waiting:
-                counts += np.bincount(_cell(np.concatenate(waiting)), minlength=len(counts))
-        packed = [zstandard.compress(part.astype("<i8").tobytes()) for part in counts.reshape(_SLICES, width)]
+                np.add.at(counts, _cell(tokens), 1)
+        packed = [zstandard.compress(part.tobytes()) for part in counts.reshape(_SLICES, width)]
         yield pa.RecordBatch.from_pydict({"slice": pa.array(range(_SLICES), pa.int32()), "counts": pa.array(packed)})
 
     def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(zstandard.decompress(part.as_py()), "<i8") for part in table["counts"])
+        total = sum(np.frombuffer(zstandard.decompress(part.as_py()), "<u4").astype(np.int64) for part in table["counts"])
         levels = np.ceil(np.log2(total + 1)).astype(np.uint8)
         return pa.table({"slice": table["slice"][:1], "levels": pa.array([levels.tobytes()]),
                          "total": pa.array([int(total.sum())])})
@@ -101,10 +100,20 @@ def shingle_digests(docs: DataFrame) -> DataFrame:
         digest, "doc_id bigint, n_shingles bigint, set_key bigint")
 
 
+def _leading(size: int) -> int:
+    """How many of the first tokens of a set the matrix looks at."""
+    return min(size, size - -(-PERCENT * size // 100) + 1 + EXTRA * size // 100)
+
+
+def _least_overlap(size: Column) -> Column:
+    """How many leading tokens a set shares at least with any similar one, which has ``PERCENT`` of its size or more."""
+    return F.floor(F.lit(EXTRA) * F.ceil(F.lit(PERCENT) * size / 100) / 100) + 1
+
+
 def _shared_tokens(docs: DataFrame) -> DataFrame:
-    """``token, set_key``: the first-quarter tokens that occur in more than one distinct set."""
+    """``token, set_key``: the leading tokens that occur in more than one distinct set."""
     levels, total = _frequencies(docs)
-    buckets = max(1, -(-total // (4 * BUCKET_TOKENS)))
+    buckets = max(1, -(-total // (3 * BUCKET_TOKENS)))
 
     def leading(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,7 +121,7 @@ def _shared_tokens(docs: DataFrame) -> DataFrame:
             for found in shingle_sets(batch["text"]):
                 if len(found):
                     order = np.argsort(levels[_cell(found)], kind="stable")
-                    tokens.append(found[order[:len(found) - -(-PERCENT * len(found) // 100) + 1]])
+                    tokens.append(found[order[:_leading(len(found))]])
                     keys.append(np.full(len(tokens[-1]), _set_key(found)))
             if tokens:
                 token, key = np.concatenate(tokens).astype(np.int64), np.concatenate(keys)
@@ -199,12 +208,14 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     most shingles decides about links; null ids are left unlinked.
     """
     digests = written_table(shingle_digests(docs), "shingle-digests")
-    texts = (digests.where("n_shingles > 0 and doc_id is not null").groupBy("set_key").agg(F.min("doc_id").alias("id")))
-    shared = written_table(_shared_tokens(docs).join(texts, "set_key").select("token", "id"), "shared-tokens")
+    texts = (digests.where("n_shingles > 0 and doc_id is not null").groupBy("set_key").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("size")))
+    shared = written_table(_shared_tokens(docs).join(texts, "set_key").select("token", "id", "size"), "shared-tokens")
+    degree = written_table(shared.groupBy("id").agg(F.count("*").alias("degree"), F.max("size").alias("size"))
+                           .where(F.col("degree") >= _least_overlap(F.col("size"))).select("id", "degree"), "degrees")
+    shared = shared.join(degree, "id")
 
     # Each text's best connected neighbour, and whether the two are similar.
-    degree = shared.groupBy("id").agg(F.count("*").alias("degree"))
-    ranked = shared.join(degree, "id").select("token", F.struct("degree", "id").alias("text"))
+    ranked = shared.select("token", F.struct("degree", "id").alias("text"))
     leaders = ranked.groupBy("token").agg(F.max("text").alias("leader"))
     nearest = written_table(shared.join(leaders, "token").groupBy("id").agg(F.max("leader").getField("id").alias("leader")),
                             "nearest-texts")
@@ -213,20 +224,22 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     overlap = F.size(F.array_intersect("tokens", "leader_tokens"))
     clusters = written_table(
         nearest.join(sets, "id").join(leading, "leader")
-        .select("id", "leader", "size", _similar(F.col("size"), F.col("leader_size"), overlap).alias("linked")), "clusters")
+        .select("id", "leader", F.col("size").alias("tokens"),
+                _similar(F.col("size"), F.col("leader_size"), overlap).alias("linked")), "clusters")
 
     # Groups: a neighbour's matching texts, and its others, each in parts of bounded size.
-    parts = clusters.groupBy("leader", "linked").agg(F.ceil(F.sum("size") / GROUP_TOKENS).alias("parts"))
+    parts = clusters.groupBy("leader", "linked").agg(F.ceil(F.sum("tokens") / GROUP_TOKENS).alias("parts"))
     group = F.xxhash64("leader", "linked", F.pmod(F.xxhash64("id"), F.col("parts")))
     placed = written_table(clusters.join(parts, ["leader", "linked"]).select(
         "id", "leader", "linked", group.alias("group"), F.when(F.col("linked"), F.col("leader")).otherwise(F.col("id")).alias("label")),
         "groups")
-    entries = shared.join(placed, "id")
+    entries = shared.select("token", "id", "size").distinct().join(placed, "id")
     matrix = entries.select("token", F.col("group").alias("other"), F.col("leader").alias("other_leader"),
                             F.col("linked").alias("other_linked")).distinct()
     known = F.col("linked") & F.col("other_linked") & (F.col("leader") == F.col("other_leader"))
     visits = written_table(entries.join(matrix, "token").where((F.col("group") <= F.col("other")) & ~known)
-                           .select("id", "label", "group", "other").distinct(), "group-visits")
+                           .groupBy("id", "label", "other").agg(F.count_distinct("token").alias("overlap"), F.max("size").alias("size"))
+                           .where(F.col("overlap") >= _least_overlap(F.col("size"))), "group-visits")
 
     split = visits.groupBy("other").agg(F.ceil(F.count("*") / GROUP_QUERIES).alias("splits"))
     queries = visits.join(split, "other").select(
