@@ -13,13 +13,14 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.llm.token_ids import word_encoder
+from streamlens.llm.token_ids import in_blocks, text_encoder
 from streamlens.session import written_table
 
 SEQUENCE_LENGTH = 2048
@@ -43,11 +44,12 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, length: int = SEQ
     end = np.array([end_id], "<u4").tobytes()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer)
+        encoder = text_encoder(tokenizer)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(*(column.to_pylist() for column in batch.columns)):
-                ids = encoder.encode(text or "") + end
+            coded = chain.from_iterable(map(encoder.encode, in_blocks(batch["text"].to_pylist())))
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), coded):
+                ids += end
                 size = len(ids) // 4
                 cuts = [0, *range(size % length or length, size + 1, length)]
                 rows += [(doc_id, piece, a, b - a, ids[4 * a:4 * b]) for piece, (a, b) in enumerate(zip(cuts, cuts[1:]))]

@@ -1,52 +1,76 @@
-"""Token ids of whole texts, encoded word by word.
+"""Token ids of whole texts, encoded piece by piece.
 
-A tokenizer that never joins characters across a space gives a text the ids of
-its words, one after the other. Words repeat far more often than texts, so each
-worker encodes a word once and then looks it up.
+A tokenizer that never joins letters with what stands around them gives a text
+the ids of its runs of letters and of the stretches between them, one after the
+other. Such pieces repeat far more often than texts, so each worker encodes a
+piece once and then looks it up.
 """
 
 from __future__ import annotations
 
+import os
 import re
+from collections.abc import Iterable
 from functools import lru_cache
 
+# Spark runs one task per core; threads of the tokenizer would only contend.
+os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+
 import numpy as np
 from tokenizers import Tokenizer
 
-# Words kept per worker: beyond this many the table starts afresh.
-MAX_WORDS = 1_000_000
+# Pieces kept per worker: beyond this many the table starts afresh.
+MAX_PIECES = 1_000_000
+
+# Texts that may be cut around their letters: no apostrophes (contractions are
+# tokens), no white space in a row (it may be one token) and no characters that
+# change their neighbours when a text is normalised.
+_PLAIN = re.compile(r"[ -&(-~\nÀ-įı-ɏ]*\Z")
+_LETTERS = re.compile(r"( ?[^\W\d_]+)")
+_SPACES = re.compile(r"\s\s")
+# Other texts are cut between words only.
+_WORDS = re.compile(r"(?<=\S)(?= \S)")
+
 
-# A run of white space may be one token, so a text is never cut within one.
-_CUT = re.compile(r"(?<=\S) (?=\S)")
-_DOUBLE_SPACE = re.compile(r"\s | \s")
+def _pieces(text: str) -> list[str]:
+    return (_LETTERS if _PLAIN.match(text) and not _SPACES.search(text) else _WORDS).split(text)
 
 
-class WordEncoder:
+class TextEncoder:
     """Encodes texts as ``encode(text, add_special_tokens=False)`` does; strings
     that look like special tokens are ordinary text."""
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
-        self._words: dict[str, bytes] = {}
+        self._known: dict[str, bytes] = {}
 
-    def _learn(self, words: set[str]) -> None:
-        new = [word for word in words if word not in self._words]
-        if len(self._words) + len(new) > MAX_WORDS:
-            self._words.clear()
-            new = list(words)
-        for word, coded in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self._words[word] = np.array(coded.ids, dtype="<u4").tobytes()
-
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text`` as little-endian unsigned 32-bit integers."""
-        parts = _CUT.split(text) if _DOUBLE_SPACE.search(text) else text.split(" ")
-        words = [parts[0], *[" " + part for part in parts[1:]]]
-        self._learn(set(words))
-        return b"".join(map(self._words.__getitem__, words))
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        cut = [_pieces(text) for text in texts]
+        wanted = set().union(*cut)
+        if len(self._known) + len(wanted) > MAX_PIECES:
+            self._known.clear()
+        new = list(wanted.difference(self._known))
+        for piece, coded in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self._known[piece] = np.array(coded.ids, dtype="<u4").tobytes()
+        return [b"".join(map(self._known.__getitem__, pieces)) for pieces in cut]
 
 
 @lru_cache(maxsize=2)
-def word_encoder(path: str) -> WordEncoder:
+def text_encoder(path: str) -> TextEncoder:
     """One encoder per tokenizer file and worker process."""
-    return WordEncoder(path)
+    return TextEncoder(path)
+
+
+def in_blocks(texts: list[str | None], block_chars: int = 1 << 21) -> Iterable[list[str]]:
+    """Neighbouring texts, null ones as empty, in lists of about ``block_chars`` characters."""
+    block, size = [], 0
+    for text in texts:
+        block.append(text or "")
+        size += len(block[-1])
+        if size >= block_chars:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
