@@ -35,11 +35,6 @@ def code_points(text: Column) -> Column:
     return F.filter(F.split(text, ""), lambda c: c != F.lit(""))
 
 
-def is_letter(ch: Column) -> Column:
-    """True when the one-character string ``ch`` is a BMP letter."""
-    return ch.rlike(rf"\A{BMP_LETTER_CLASS}\z")
-
-
 def letters_of(text: Column) -> Column:
     """Array of the BMP letters of ``text`` in order (null for null)."""
     return F.regexp_extract_all(text, F.lit(f"({BMP_LETTER_CLASS})"), 1)

@@ -31,15 +31,6 @@ def first_arrivals(lines: DataFrame, path_col: str = "file_path", arrived_col: s
         F.min_by("lines", arrived_col).alias("lines"))
 
 
-def latest_arrivals(lines: DataFrame, path_col: str = "file_path", arrived_col: str = "arrived_at",
-                    modified_col: str = "modified_at") -> DataFrame:
-    """The arrival a folder shows now for each matching path: its latest."""
-    arrivals = file_arrivals(lines, path_col, arrived_col, modified_col)
-    return arrivals.groupBy(path_col).agg(
-        F.max(arrived_col).alias(arrived_col), F.max_by(modified_col, arrived_col).alias(modified_col),
-        F.max_by("lines", arrived_col).alias("lines"))
-
-
 def lines_of(lines: DataFrame, arrivals: DataFrame, path_col: str = "file_path",
              arrived_col: str = "arrived_at") -> DataFrame:
     """The lines of the chosen arrivals (a semi join on path and arrival time)."""

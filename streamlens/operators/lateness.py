@@ -9,8 +9,7 @@ The watermark is an exclusive running maximum over batches. It is computed
 from one aggregated row per batch, in blocks: a running maximum inside each
 hour, then across the hours of a day, then across days. Every window function
 sees at most a few thousand rows, and no step funnels the batches of the whole
-history into a single task. Rows are pre-aggregated before they meet the
-per-batch table wherever the consumer only needs counts.
+history into a single task.
 """
 
 from __future__ import annotations
@@ -33,12 +32,6 @@ LATENESS = timedelta(seconds=20)
 # Block sizes (in batch seconds) of the running-maximum levels: hours, then days.
 BLOCK_FANOUTS = (3600, 24)
 
-# Per-batch tables up to this many rows (about 23 days of arrival seconds,
-# tens of megabytes) take the running maximum in one window task; larger
-# ones use the blocked levels.
-SINGLE_WINDOW_ROWS = 2_000_000
-
-
 def arrival_batch(ts: Column) -> Column:
     """Batch number of an arrival timestamp: its whole second since the epoch."""
     return F.floor(F.unix_micros(ts) / F.lit(1_000_000)).cast("long")
@@ -67,12 +60,9 @@ def batch_watermarks(rows: DataFrame, batch_col: str = "batch", time_col: str =
     """``(batch, watermark)`` for every batch holding rows: the greatest
     ``time_col`` of rows in earlier batches."""
     per_batch = rows.groupBy(batch_col).agg(F.max(time_col).alias("_batch_max"))
-    # One row per arrival second, read by every level of the running maximum:
-    # materialised once so the rows behind it are scanned once for it. Its
-    # counted size decides whether one ordered window may hold it.
+    # One row per arrival second, read by every level of the running maximum.
     per_batch = written_table(per_batch, "batch-times")
-    fanouts = () if per_batch.count() <= SINGLE_WINDOW_ROWS else BLOCK_FANOUTS
-    return exclusive_running_max(per_batch, batch_col, "_batch_max", "watermark", fanouts)
+    return exclusive_running_max(per_batch, batch_col, "_batch_max", "watermark")
 
 
 def status_of(window_start_col: Column, watermark: Column, size: timedelta,
@@ -90,9 +80,9 @@ def label_rows(rows: DataFrame, size: timedelta, lateness: timedelta = LATENESS,
                batch_col: str = "batch", time_col: str = "event_time",
                start_col: str = "window_start") -> DataFrame:
     """Attach ``watermark`` and ``status`` to rows that already carry
-    ``batch_col`` and ``start_col``. The per-batch table is small (one row per
-    arrival second); adaptive execution broadcasts it when its measured size
-    allows and falls back to a sort-merge join otherwise."""
-    marks = batch_watermarks(rows, batch_col, time_col)
+    ``batch_col`` and ``start_col``. Watermarks come from a scan of the two time
+    columns. They are written out first, so the planner knows how small
+    they are and broadcasts them instead of shuffling the rows."""
+    marks = written_table(batch_watermarks(rows, batch_col, time_col), "watermarks")
     joined = rows.join(marks, batch_col, "left")
     return joined.withColumn("status", status_of(F.col(start_col), F.col("watermark"), size, lateness))

@@ -5,9 +5,8 @@ then every arrival batch holding late rows of that window adds a ``late``
 pane over all on-time and late rows so far. Dropped rows never count.
 ``pane_index`` numbers a group's panes from 0.
 
-Rows are first reduced to one partial (count, sum, max event time) per key,
-window and arrival batch, so everything after the first shuffle works on
-partials. Panes are running sums over a window partitioned by key and window,
+Rows are labelled where they are, then reduced to one partial (count, sum)
+per key, window and arrival batch, so only partials are shuffled. Panes are running sums over a window partitioned by key and window,
 whose groups hold one row per batch with late data.
 """
 
@@ -20,9 +19,8 @@ from pyspark.sql import functions as F
 
 from streamlens.functions.windows import truncating_mean, window_end, window_start
 from streamlens.operators.lateness import (DROPPED, LATE, LATENESS, ON_TIME, arrival_batch,
-                                           batch_watermarks, status_of)
+                                           label_rows)
 from streamlens.operators.statistics import WINDOW, usable_rows
-from streamlens.session import written_table
 
 PANE_COLUMNS = ["location", "window_start", "window_end", "pane_index", "timing", "count",
                 "average_temperature"]
@@ -39,21 +37,11 @@ def prepare_arrivals(df: DataFrame, key: str = "location", value: str = "tempera
                        window_start(F.col(time_col), size).alias("window_start"))
 
 
-def batch_partials(arrivals: DataFrame) -> DataFrame:
-    """One partial per (location, window, batch)."""
-    return (arrivals.groupBy("location", "window_start", "batch")
-            .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("temperature").cast("long")).alias("s"),
-                 F.max("event_time").alias("max_event_time")))
-
-
 def labelled_partials(arrivals: DataFrame, size: timedelta = WINDOW,
                       lateness: timedelta = LATENESS) -> DataFrame:
-    # The partials feed both the watermarks and the labelling: materialised
-    # once, so the rows behind them are read once.
-    partials = written_table(batch_partials(arrivals), "pane-partials")
-    marks = batch_watermarks(partials, "batch", "max_event_time")
-    joined = partials.join(marks, "batch", "left")
-    return joined.withColumn("status", status_of(F.col("window_start"), F.col("watermark"), size, lateness))
+    """One partial per (location, window, batch), labelled on time, late or dropped."""
+    return (label_rows(arrivals, size, lateness).groupBy("location", "window_start", "batch", "status")
+            .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("temperature").cast("long")).alias("s")))
 
 
 def panes_from_partials(labelled: DataFrame, size: timedelta = WINDOW) -> DataFrame:
@@ -104,8 +92,3 @@ def final_results(panes: DataFrame) -> DataFrame:
     last = panes.groupBy("location", "window_start").agg(
         F.max_by(F.struct("window_end", "count", "average_temperature"), "pane_index").alias("r"))
     return last.select("location", "window_start", "r.window_end", "r.count", "r.average_temperature")
-
-
-def shard_of(line_col: str = "line", shards: int = 2):
-    """Deterministic shard of a pane line, so a retried write lands identically."""
-    return F.pmod(F.xxhash64(F.col(line_col)), F.lit(shards)).cast("int")

@@ -18,14 +18,15 @@ from pyspark.sql import functions as F
 
 
 @F.pandas_udf("string")
-def nfc(values: pd.Series) -> pd.Series:
-    """Unicode canonical composition (NFC) of each value."""
-    return values.map(lambda v: None if v is None else unicodedata.normalize("NFC", v))
+def folded(values: pd.Series) -> pd.Series:
+    """Each value with its case folded (so that ``ß`` equals ``SS``), in canonical composition (NFC)."""
+    return values.map(lambda v: None if v is None else unicodedata.normalize(
+        "NFC", unicodedata.normalize("NFC", v).casefold()))
 
 
 def variant_key(col):
-    """Comparison key: NFC, without leading or trailing blanks and tabs, lower-cased."""
-    return F.lower(F.regexp_replace(nfc(col), r"\A[ \t]+|[ \t]+\z", ""))
+    """Comparison key: case-folded NFC without leading or trailing blanks and tabs."""
+    return F.regexp_replace(folded(col), r"\A[ \t]+|[ \t]+\z", "")
 
 
 def spelling_variants(df: DataFrame, col: str = "location") -> DataFrame:

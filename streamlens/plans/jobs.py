@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from streamlens.functions.text import format_letter_count, has_prefix, lower_text
 from streamlens.functions.weather import format_statistics
 from streamlens.operators.letters import count_letters
-from streamlens.operators.measurements import WEATHER_FILE_NAME, split_parsed, with_parsed
+from streamlens.operators.measurements import WEATHER_FILE_NAME, parse_with_quarantine
 from streamlens.operators.statistics import windowed_statistics
+from streamlens.session import scratch_dir
 from streamlens.sources.text_files import read_lines, read_numbered_lines, write_lines
 
 WEATHER_GLOB = "weather-input-*.txt"
@@ -59,11 +60,9 @@ def weather_statistics_batch_job(spark: SparkSession, folder: str, output_path:
     """
     lines = read_numbered_lines(spark, folder, WEATHER_GLOB)
     lines = lines.where(F.col("file_name").rlike(WEATHER_FILE_NAME))
-    parsed = with_parsed(lines, "line")
-    (split_parsed(parsed, False, ("file_path", "line_no", "line", "reason"))
-     .write.mode("errorifexists").parquet(quarantine_path))
-    good = split_parsed(parsed, True, ("location", "temperature", "modified_at")).withColumnRenamed(
-        "modified_at", "event_time")
+    good, bad = parse_with_quarantine(lines, scratch_dir(spark, "parsed-files"), ("file_path", "line_no", "modified_at"))
+    bad.select("file_path", "line_no", "line", "reason").write.mode("errorifexists").parquet(quarantine_path)
+    good = good.withColumnRenamed("modified_at", "event_time")
     stats = windowed_statistics(good, size)
     stats = stats.withColumn("line", format_statistics(F.col("location"), F.col("count"),
                                                        F.col("average_temperature")))

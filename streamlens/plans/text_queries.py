@@ -44,7 +44,8 @@ def letter_counts_by_lang(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def letter_counts_by_doc(spark: SparkSession, data_dir: str) -> DataFrame:
-    return letters.count_letters(_corpus(spark, data_dir), "text", ["doc_id"])
+    # A document holds few of each letter: mapping every occurrence saves a second shuffle.
+    return letters.count_letters(_corpus(spark, data_dir), "text", ["doc_id"], map_distinct=False)
 
 
 def letter_share_by_lang(spark: SparkSession, data_dir: str) -> DataFrame:

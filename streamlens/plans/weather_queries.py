@@ -11,6 +11,7 @@ from streamlens.functions.windows import window_start
 from streamlens.operators import lateness, measurements, panes, statistics
 from streamlens.operators.files import first_arrivals, lines_of
 from streamlens.operators.udfs import CountAndTruncatedMean, combine_per_key
+from streamlens.session import scratch_dir
 from streamlens.sources.tables import read_table
 
 WINDOW = timedelta(seconds=10)
@@ -116,7 +117,10 @@ def pane_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- weather lines --------------------------------------------------------
 
 def parse_weather_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return measurements.parse_measurements(_weather_lines(spark, data_dir))
+    """Good lines as measurements; bad ones are written to a quarantine table beside them."""
+    good, _ = measurements.parse_with_quarantine(_weather_lines(spark, data_dir), scratch_dir(spark, "parsed-lines"),
+                                                 ("line_id", "file_path", "line_no"))
+    return good.select("line_id", "location", "temperature")
 
 
 def weather_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,6 +131,14 @@ def weather_rejects_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return measurements.rejects_per_file(_weather_lines(spark, data_dir))
 
 
+def quarantine_reasons_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bad lines per reason and day of arrival, of the landing folder and its archive."""
+    columns = ("line", "arrived_at")
+    lines = _weather_lines(spark, data_dir).select(*columns).union(
+        read_table(spark, data_dir, "weather_archive").select(*columns))
+    return measurements.reject_reasons_per_day(lines)
+
+
 def parse_weather_lines_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse every line and fail the job on the first bad one."""
     return measurements.parse_measurements_strict(_weather_lines(spark, data_dir))
@@ -162,11 +174,10 @@ def file_pane_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def windowed_pane_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every pane's line into the shard files of its window and pane
     index (at most two per pair) and list what was written."""
-    from streamlens.session import scratch_dir
     from streamlens.streaming.weather_files import read_pane_files, write_pane_files
 
     folder = scratch_dir(spark, "pane-files")
-    write_pane_files(panes.pane_history(_readings(spark, data_dir), WINDOW, LATENESS), f"{folder}/batch=0")
+    write_pane_files(panes.pane_history(_readings(spark, data_dir), WINDOW, LATENESS), folder)
     written = read_pane_files(spark, folder)
     location = F.regexp_extract(F.col("line"), r"\A(.*),[^,]*,[^,]*\z", 1)
     return written.select(location.alias("location"), "window_start", "window_end", "pane_index", "timing",

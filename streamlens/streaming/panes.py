@@ -48,6 +48,27 @@ RESULT_SCHEMA = ("location string, window_start timestamp, window_end timestamp,
 MODES = ("panes", "final", "upsert")
 
 
+# One row per location, window and arrival second, as summed before labelling.
+PARTIAL_SCHEMA = "location string, window_start timestamp, batch long, n long, s long, mx timestamp"
+
+
+def keyed_sink(spark: SparkSession, root: str) -> Callable[[DataFrame, int], None]:
+    """A table with one row per location and window: each write replaces the
+    whole table with its next version and drops the one before the last."""
+    written: list[int] = []
+
+    def write(changed: DataFrame, batch_id: int) -> None:
+        earlier = [v for v in versions.versions(spark, root) if v < batch_id]
+        current = versions.read_version(spark, root, earlier[-1] if earlier else None, RESULT_SCHEMA)
+        kept = current.join(changed.select("location", "window_start"), ["location", "window_start"], "left_anti")
+        versions.write_version(kept.unionByName(changed), root, batch_id)
+        for old in [v for v in written if earlier and v < earlier[-1]]:
+            versions.remove_version(spark, root, old)
+            written.remove(old)
+        written.append(batch_id)
+    return write
+
+
 def parquet_sink(root: str) -> Callable[[DataFrame, int], None]:
     def write(df: DataFrame, batch_id: int) -> None:
         versions.write_version(df, root, batch_id)
@@ -57,17 +78,24 @@ def parquet_sink(root: str) -> Callable[[DataFrame, int], None]:
 class PaneProcessor:
     """``foreachBatch`` function for per-location windowed statistics.
 
+    The rows of one arrival second belong together, but may be spread over
+    several micro-batches. With ``hold_newest`` the newest second is kept back
+    until a later one appears or the input ends. Without it, every micro-batch must
+    hold whole seconds.
+
     Input rows carry ``location, temperature, event_time, batch,
     window_start`` and are usable (no nulls)."""
 
     def __init__(self, spark: SparkSession, work_dir: str, sink: Callable[[DataFrame, int], None],
                  mode: str = "panes", size: timedelta = timedelta(seconds=10),
-                 lateness: timedelta = timedelta(seconds=20)):
+                 lateness: timedelta = timedelta(seconds=20), hold_newest: bool = True):
         if mode not in MODES:
             raise ValueError(f"mode must be one of {MODES}")
         self.spark = spark
         self.state_root = f"{work_dir.rstrip('/')}/state"
         self.clock_root = f"{work_dir.rstrip('/')}/clock"
+        self.held_root = f"{work_dir.rstrip('/')}/held"
+        self.hold_newest = hold_newest
         self.sink = sink
         self.mode = mode
         self.size = size
@@ -118,9 +146,28 @@ class PaneProcessor:
 
     # -- one micro-batch ----------------------------------------------------
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
-        partials = (rows.groupBy("location", "window_start", "batch")
-                    .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("temperature").cast("long")).alias("s"),
-                         F.max("event_time").alias("mx"))).persist()
+        self._read_clock(batch_id)
+        if any(clock.get("ended") for clock in self._clocks.values()):
+            raise RuntimeError("the input of this stream has ended; start it anew with another checkpoint folder")
+        arrived = (rows.groupBy("location", "window_start", "batch")
+                   .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("temperature").cast("long")).alias("s"),
+                        F.max("event_time").alias("mx")))
+        if not self.hold_newest:
+            self._process(arrived, batch_id)
+            return
+        earlier = [v for v in versions.versions(self.spark, self.held_root) if v < batch_id]
+        held = versions.read_version(self.spark, self.held_root, earlier[-1] if earlier else None, PARTIAL_SCHEMA)
+        known = (arrived.unionByName(held).groupBy("location", "window_start", "batch")
+                 .agg(F.sum("n").alias("n"), F.sum("s").alias("s"), F.max("mx").alias("mx"))).persist()
+        try:
+            newest = known.agg(F.max("batch")).first()[0]
+            self._process(known.where(F.col("batch") < F.lit(newest)), batch_id)
+            versions.write_version(known.where(F.col("batch") == F.lit(newest)), self.held_root, batch_id)
+        finally:
+            known.unpersist()
+
+    def _process(self, partials: DataFrame, batch_id: int) -> None:
+        partials = partials.persist()
         try:
             clock = self._read_clock(batch_id)
             per_batch = partials.groupBy("batch").agg(F.max(F.unix_micros(F.col("mx"))).alias("mx"))
@@ -216,6 +263,7 @@ class PaneProcessor:
             if v not in keep and v < batch_id:
                 versions.remove_version(self.spark, self.state_root, v)
                 versions.remove_version(self.spark, self.clock_root, v)
+                versions.remove_version(self.spark, self.held_root, v)
                 self._state_versions.discard(v)
                 self._clocks.pop(v, None)
         self._written = keep
@@ -252,15 +300,21 @@ class PaneProcessor:
     def finish(self) -> int | None:
         """The input has ended: the watermark becomes infinite, so pending
         on-time panes (``panes``) or all open windows (``final``) are emitted.
-        Written as the version after the last micro-batch; running it again
-        rewrites the same output."""
+        The arrival second held back is processed first. The checkpoint is then
+        marked as ended: nothing written can change, and running this again does
+        nothing."""
         done = versions.versions(self.spark, self.state_root)
         if not done:
             return None
         last = done[-1]
-        state = versions.read_version(self.spark, self.state_root, last, STATE_SCHEMA)
-        if self.mode == "upsert" and state.isEmpty():
+        self._read_clock(last + 1)
+        if any(clock.get("ended") for clock in self._clocks.values()):
             return last
+        held = versions.versions(self.spark, self.held_root)
+        if held:
+            last = held[-1] + 1
+            self._process(versions.read_version(self.spark, self.held_root, held[-1], PARTIAL_SCHEMA), last)
+        state = versions.read_version(self.spark, self.state_root, last, STATE_SCHEMA)
         end = window_end(F.col("window_start"), self.size)
         if self.mode == "panes":
             out = state.where(~F.col("on_emitted") & (F.col("on_n") > 0)).select(
@@ -273,10 +327,7 @@ class PaneProcessor:
                 truncating_mean(F.col("tot_s"), F.col("tot_n")).alias("average_temperature"))
         else:
             out = self.spark.createDataFrame([], RESULT_SCHEMA)
-        # Only the last state version is the input's end; a finished stream
-        # keeps a closed, empty state after it.
-        if state.isEmpty():
-            return last
         self.sink(out, last + 1)
         versions.write_version(self.spark.createDataFrame([], STATE_SCHEMA), self.state_root, last + 1)
+        self._write_clock({"ended": True}, last + 1)
         return last + 1

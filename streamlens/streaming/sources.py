@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# By default the file source skips files much older than the newest one it has
+# seen. No file may be lost here, however late it is copied into the folder.
+NO_AGE_LIMIT = {"maxFileAge": "36500d"}
+
 READINGS_SCHEMA = ("reading_id long, location string, temperature int, event_time timestamp, "
                    "arrival_time timestamp")
 
 
 def readings_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Readings landing as Parquet files in ``folder``, read in file order."""
-    reader = spark.readStream.schema(READINGS_SCHEMA)
+    reader = spark.readStream.options(**NO_AGE_LIMIT).schema(READINGS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
@@ -22,7 +26,7 @@ def text_files_stream(spark: SparkSession, folder: str, glob: str | None = None,
     """New text files in ``folder`` (recursively), one row per line, or per
     file with ``whole_files``; with the file's path and modification time.
     The source remembers every path it has read in its checkpoint."""
-    reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
+    reader = spark.readStream.format("text").options(**NO_AGE_LIMIT).option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if whole_files:

@@ -61,11 +61,6 @@ def read_small_json(spark: SparkSession, root: str, batch_id: int) -> dict:
     return json.loads(text) if text else {}
 
 
-def latest_before(spark: SparkSession, root: str, batch_id: int) -> int | None:
-    earlier = [v for v in versions(spark, root) if v < batch_id]
-    return earlier[-1] if earlier else None
-
-
 def read_version(spark: SparkSession, root: str, batch_id: int | None, schema: str) -> DataFrame:
     if batch_id is None:
         return spark.createDataFrame([], schema)

@@ -8,6 +8,7 @@ file.
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +16,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from streamlens.functions.text import has_prefix, lower_text
 from streamlens.operators.letters import count_letters
+from streamlens.streaming import state
 from streamlens.streaming.sources import text_files_stream
 
 
 def _relative(path_col: str, root: str):
     """A file path relative to the watched folder (as a URI or a plain path)."""
-    plain = F.regexp_replace(F.col(path_col), r"\Afile:(//)?", "")
-    prefix = os.path.abspath(root).rstrip("/") + "/"
+    scheme = r"\A[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+    plain = F.regexp_replace(F.col(path_col), scheme, "")
+    prefix = (re.sub(scheme, "", root) if re.match(scheme, root) else os.path.abspath(root)).rstrip("/") + "/"
     return F.when(plain.startswith(prefix), F.substring(plain, len(prefix) + 1, 1 << 30)).otherwise(plain)
 
 
@@ -55,8 +58,13 @@ def start_letter_count_stream(spark: SparkSession, input_dir: str, output_dir: s
     lines = text_files_stream(spark, input_dir, max_files_per_trigger=max_files_per_trigger)
     counts = count_letters(lines, "value", map_distinct=False)
 
+    written: list[int] = []
+
     def replace(result: DataFrame, batch_id: int) -> None:
-        result.write.mode("overwrite").parquet(os.path.join(output_dir, f"batch={batch_id}"))
+        state.write_version(result, output_dir, batch_id)
+        for old in {v for v in written if v < batch_id}:
+            state.remove_version(spark, output_dir, old)
+        written[:] = [batch_id]
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(replace)
               .option("checkpointLocation", checkpoint_dir))
@@ -66,8 +74,7 @@ def start_letter_count_stream(spark: SparkSession, input_dir: str, output_dir: s
 
 def read_letter_count_output(spark: SparkSession, output_dir: str) -> DataFrame:
     """The newest complete letter count written by the stream."""
-    from streamlens.streaming.state import versions
-    done = versions(spark, output_dir)
+    done = state.versions(spark, output_dir)
     if not done:
         return spark.createDataFrame([], "letter string, count long")
     return spark.read.schema("letter string, count long").parquet(os.path.join(output_dir, f"batch={done[-1]}"))

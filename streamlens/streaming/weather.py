@@ -18,8 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 from streamlens.functions.windows import window_start
 from streamlens.operators.lateness import arrival_batch
 from streamlens.operators.statistics import usable_rows
-from streamlens.streaming.panes import PANE_SCHEMA, RESULT_SCHEMA, PaneProcessor, parquet_sink
+from streamlens.streaming.panes import PANE_SCHEMA, RESULT_SCHEMA, PaneProcessor, keyed_sink, parquet_sink
 from streamlens.streaming.sources import readings_stream
+from streamlens.streaming.state import read_version, versions
 
 WINDOW = timedelta(seconds=10)
 LATENESS = timedelta(seconds=20)
@@ -34,10 +35,11 @@ def _arrivals(stream: DataFrame, size: timedelta) -> DataFrame:
 
 def start_weather_stream(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
                          mode: str = "panes", size: timedelta = WINDOW, lateness: timedelta = LATENESS,
-                         available_now: bool = False, max_files_per_trigger: int | None = 1,
+                         available_now: bool = False, max_files_per_trigger: int | None = None,
                          processing_time: str = "1 second") -> tuple[StreamingQuery, PaneProcessor]:
     """Start the statistics stream; returns the query and its processor."""
-    processor = PaneProcessor(spark, os.path.join(checkpoint_dir, "panes"), parquet_sink(sink_dir),
+    processor = PaneProcessor(spark, os.path.join(checkpoint_dir, "panes"),
+                              keyed_sink(spark, sink_dir) if mode == "upsert" else parquet_sink(sink_dir),
                               mode, size, lateness)
     stream = _arrivals(readings_stream(spark, source_dir, max_files_per_trigger), size)
     writer = (stream.writeStream.foreachBatch(processor)
@@ -60,12 +62,9 @@ def run_until_input_ends(spark: SparkSession, source_dir: str, sink_dir: str, ch
 
 
 def read_sink(spark: SparkSession, sink_dir: str, mode: str = "panes") -> DataFrame:
-    """The sink table: all appended rows, or for ``upsert`` the newest row per key."""
+    """The sink table: all appended rows, or for ``upsert`` the current row of each key."""
     schema = PANE_SCHEMA if mode == "panes" else RESULT_SCHEMA
-    df = spark.read.schema(schema + ", batch long").parquet(sink_dir)
-    cols = [c.strip().split(" ")[0] for c in schema.split(",")]
-    if mode != "upsert":
-        return df.select(*cols)
-    newest = df.groupBy("location", "window_start").agg(
-        F.max_by(F.struct(*[c for c in cols if c not in ("location", "window_start")]), "batch").alias("r"))
-    return newest.select("location", "window_start", "r.*")
+    written = versions(spark, sink_dir)
+    if not written or mode == "upsert":
+        return read_version(spark, sink_dir, written[-1] if written else None, schema)
+    return spark.read.schema(schema + ", batch long").parquet(sink_dir).drop("batch")

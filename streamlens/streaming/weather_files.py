@@ -20,69 +20,84 @@ from pyspark.sql.streaming import StreamingQuery
 
 from streamlens.functions.weather import format_statistics
 from streamlens.functions.windows import window_end, window_start
+from streamlens.operators.lateness import LATE, ON_TIME, arrival_batch
 from streamlens.operators.measurements import WEATHER_FILE_NAME, with_parsed
-from streamlens.operators.panes import shard_of
 from streamlens.sources.text_files import numbered_lines
-from streamlens.streaming.panes import PaneProcessor
+from streamlens.streaming.panes import PANE_SCHEMA, PaneProcessor
 from streamlens.streaming.sources import text_files_stream
+from streamlens.streaming.state import read_version, write_version
 
 WINDOW = timedelta(seconds=10)
 LATENESS = timedelta(seconds=20)
-SHARDS = 2
 
 
-def write_pane_files(panes: DataFrame, out_dir: str, shards: int = SHARDS) -> None:
-    """Write pane lines as text, one folder per window, pane index, timing and
-    shard; each such folder gets exactly one file. Overwrites ``out_dir``
-    whole, so a retried batch rewrites its files.
+def write_pane_files(panes: DataFrame, out_dir: str) -> None:
+    """Write pane lines as text, at most two files per window and pane index:
+    shard 0 for on-time panes and shard 1 for late ones.
 
-    The output is many small files, so the write is spread over the session's
-    default parallelism with an explicit partition count (a plain
+    Files of the windows and pane indexes in ``panes`` are replaced whole;
+    others stay. The output is many small files, so the write is spread over the
+    session's default parallelism with an explicit partition count (a plain
     ``repartition(cols)`` would let adaptive execution coalesce it into one
-    writing task); each (window, pane, timing, shard) lands in one task."""
+    writing task)."""
+    parts = ["window_start_ms", "pane_index", "shard"]
     lines = panes.select(
-        F.unix_millis(F.col("window_start")).alias("window_start_ms"),
-        "pane_index", "timing",
+        F.unix_millis(F.col("window_start")).alias("window_start_ms"), "pane_index",
+        (F.col("timing") == LATE).cast("int").alias("shard"),
         format_statistics(F.col("location"), F.col("count"), F.col("average_temperature")).alias("value"))
-    lines = lines.withColumn("shard", shard_of("value", shards))
-    parts = ["window_start_ms", "pane_index", "timing", "shard"]
     writers = panes.sparkSession.sparkContext.defaultParallelism
     (lines.repartition(writers, *parts).sortWithinPartitions(*parts)
-     .write.mode("overwrite").partitionBy(*parts).text(out_dir))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).text(out_dir))
 
 
 def read_pane_files(spark: SparkSession, root: str, size: timedelta = WINDOW) -> DataFrame:
     """Every written pane line with its window, pane index, timing and shard."""
-    schema = "value string, batch long, window_start_ms long, pane_index int, timing string, shard int"
-    df = spark.read.schema(schema).option("basePath", root).text(root)
+    df = spark.read.schema("value string, window_start_ms long, pane_index int, shard int").text(root)
     start = F.timestamp_millis(F.col("window_start_ms"))
-    return df.select(start.alias("window_start"), window_end(start, size).alias("window_end"),
-                     "pane_index", "timing", "shard", F.col("value").alias("line"))
+    return df.select(start.alias("window_start"), window_end(start, size).alias("window_end"), "pane_index",
+                     F.when(F.col("shard") == 1, LATE).otherwise(ON_TIME).alias("timing"), "shard",
+                     F.col("value").alias("line"))
 
 
 class WeatherFileBatch:
-    """``foreachBatch`` step: parse, quarantine, then run the pane processor."""
+    """``foreachBatch`` step: parse, quarantine, then run the pane processor.
+
+    ``arrivals`` (``file_name, arrived_at``) says when each file was discovered, so
+    that one micro-batch can cover many arrival seconds; without it, all files
+    of a micro-batch arrived together."""
 
     def __init__(self, spark: SparkSession, output_dir: str, quarantine_dir: str, work_dir: str,
-                 size: timedelta = WINDOW, lateness: timedelta = LATENESS):
+                 size: timedelta = WINDOW, lateness: timedelta = LATENESS, arrivals: DataFrame | None = None):
         self.output_dir = output_dir
         self.quarantine_dir = quarantine_dir
-        self.processor = PaneProcessor(spark, work_dir, self._write_panes, "panes", size, lateness)
+        self.recorded_dir = os.path.join(work_dir, "recorded")
+        self.arrivals = arrivals
+        self.processor = PaneProcessor(spark, work_dir, self._write_panes, "panes", size, lateness,
+                                       hold_newest=arrivals is not None)
         self.size = size
 
     def _write_panes(self, panes: DataFrame, batch_id: int) -> None:
-        write_pane_files(panes, os.path.join(self.output_dir, f"batch={batch_id}"))
+        """Record the panes, then rewrite the files of every window and pane index they touch."""
+        write_version(panes, self.recorded_dir, batch_id)
+        spark = panes.sparkSession
+        touched = read_version(spark, self.recorded_dir, batch_id, PANE_SCHEMA).select("window_start", "pane_index").distinct()
+        recorded = spark.read.schema(PANE_SCHEMA + ", batch long").parquet(self.recorded_dir).where(F.col("batch") <= batch_id)
+        write_pane_files(recorded.join(touched, ["window_start", "pane_index"], "left_semi"), self.output_dir)
 
     def __call__(self, files: DataFrame, batch_id: int) -> None:
         files = files.where(F.col("file_name").rlike(WEATHER_FILE_NAME))
-        lines = numbered_lines(files, "value", ("file_path", "modified_at"))
+        if self.arrivals is None:
+            files = files.withColumn("arrival", F.lit(batch_id).cast("long"))
+        else:
+            files = files.join(self.arrivals, "file_name").withColumn("arrival", arrival_batch(F.col("arrived_at")))
+        lines = numbered_lines(files, "value", ("file_path", "modified_at", "arrival"))
         parsed = with_parsed(lines, "line").persist()
         try:
             (parsed.where(F.col("reason").isNotNull()).select("file_path", "line_no", "line", "reason")
              .write.mode("overwrite").parquet(os.path.join(self.quarantine_dir, f"batch={batch_id}")))
             good = parsed.where(F.col("reason").isNull()).select(
                 "location", "temperature", F.col("modified_at").alias("event_time"),
-                F.lit(batch_id).cast("long").alias("batch"),
+                F.col("arrival").alias("batch"),
                 window_start(F.col("modified_at"), self.size).alias("window_start"))
             self.processor(good, batch_id)
         finally:
@@ -90,9 +105,9 @@ class WeatherFileBatch:
 
 
 def start_weather_file_job(spark: SparkSession, landing_dir: str, output_dir: str, quarantine_dir: str,
-                           checkpoint_dir: str, poll: str = "1 second",
-                           available_now: bool = False) -> tuple[StreamingQuery, WeatherFileBatch]:
-    step = WeatherFileBatch(spark, output_dir, quarantine_dir, os.path.join(checkpoint_dir, "panes"))
+                           checkpoint_dir: str, poll: str = "1 second", available_now: bool = False,
+                           arrivals: DataFrame | None = None) -> tuple[StreamingQuery, WeatherFileBatch]:
+    step = WeatherFileBatch(spark, output_dir, quarantine_dir, os.path.join(checkpoint_dir, "panes"), arrivals=arrivals)
     files = text_files_stream(spark, landing_dir, glob="weather-input-*.txt", whole_files=True)
     writer = (files.writeStream.foreachBatch(step)
               .option("checkpointLocation", os.path.join(checkpoint_dir, "source")))

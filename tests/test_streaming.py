@@ -79,6 +79,28 @@ def test_stream_equals_batch_replay_with_restart(spark, mode):
         assert rows_of(got, RESULT_COLS) == rows_of(panes.final_results(history), RESULT_COLS)
 
 
+@pytest.mark.parametrize("mode", ["panes", "final", "upsert"])
+def test_arrival_second_spread_over_files(spark, mode):
+    """Files cut within an arrival second, read one at a time; the first is a year older than the rest."""
+    work = tempfile.mkdtemp(prefix="cuts-")
+    landing, sink, ckpt = f"{work}/landing", f"{work}/sink", f"{work}/ckpt"
+    cuts = [0, 1, 3, 7, 12, 17, len(ROWS)]
+    for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
+        land(spark, readings_df(spark, ROWS[a:b], a), landing, f"r{i}.parquet", 1_700_000_000 + i - (i == 0) * 31_536_000)
+    got = weather.run_until_input_ends(spark, landing, sink, ckpt, mode, max_files_per_trigger=1)
+    history = panes.pane_history(readings_df(spark, ROWS))
+    cols = PANE_COLS if mode == "panes" else RESULT_COLS
+    assert rows_of(got, cols) == rows_of(history if mode == "panes" else panes.final_results(history), cols)
+    before = rows_of(got, cols)
+    assert rows_of(weather.run_until_input_ends(spark, landing, sink, ckpt, mode), cols) == before
+
+
+def test_empty_folder_gives_no_rows(spark):
+    work = tempfile.mkdtemp(prefix="empty-")
+    os.makedirs(f"{work}/landing")
+    assert weather.run_until_input_ends(spark, f"{work}/landing", f"{work}/sink", f"{work}/ckpt").count() == 0
+
+
 def write_text(folder, name, lines, mtime):
     os.makedirs(folder, exist_ok=True)
     path = os.path.join(folder, name)

@@ -148,9 +148,9 @@ def test_running_max_spans_blocks(spark):
 
 def test_strict_parse_fails_for_any_action(spark):
     df = spark.createDataFrame([(1, "Oslo,5"), (2, "Oslo")], "line_id long, line string")
-    strict = measurements.parse_measurements_strict(df)
-    with pytest.raises(Exception, match="bad weather line"):
-        strict.count()
+    # No action at all returns a row: all lines are checked first.
+    with pytest.raises(ValueError, match="bad weather line 2"):
+        measurements.parse_measurements_strict(df).take(1)
     good = spark.createDataFrame([(1, "Oslo,5"), (2, "Rome,-1,x")], "line_id long, line string")
     assert sorted(tuple(r) for r in measurements.parse_measurements_strict(good).collect()) == \
         [("Oslo", 5), ("Rome", -1)]
@@ -175,3 +175,18 @@ def test_final_pane_equals_statistics_of_kept_rows(spark, raw):
     cols = ["location", "window_start", "count", "average_temperature"]
     assert sorted(tuple(r[c] for c in cols) for r in finals.collect()) == \
         sorted(tuple(r[c] for c in cols) for r in want.collect())
+
+
+def test_quarantine_and_reasons_per_day(spark, tmp_path):
+    """Made-up lines: bad ones are set aside whole and counted by UTC day of arrival."""
+    lines = spark.sql("""SELECT * FROM VALUES
+        (1L, 'Oslo,5', timestamp'2024-05-06 23:59:59.999999Z'), (2L, 'Oslo', timestamp'2024-05-06 23:59:59.999999Z'),
+        (3L, 'Oslo,1.5', timestamp'2024-05-07 00:00:00Z'), (4L, 'Oslo,x', timestamp'2024-05-07 12:00:00Z')
+        AS t(line_id, line, arrived_at)""")
+    good, bad = measurements.parse_with_quarantine(lines, str(tmp_path / "parsed"), ("line_id",))
+    assert [tuple(r) for r in good.collect()] == [(1, "Oslo", 5)]
+    assert sorted(tuple(r) for r in bad.collect()) == [
+        (2, "Oslo", "missing_field"), (3, "Oslo,1.5", "not_integer"), (4, "Oslo,x", "not_integer")]
+    days = measurements.reject_reasons_per_day(lines).collect()
+    assert sorted((str(r.arrival_day), r.reason, r.bad_lines) for r in days) == [
+        ("2024-05-06", "missing_field", 1), ("2024-05-07", "not_integer", 2)]
