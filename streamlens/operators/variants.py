@@ -15,9 +15,10 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def folded(values: pd.Series) -> pd.Series:
     """Each value with its case folded (so that ``ß`` equals ``SS``), in canonical composition (NFC)."""
     return values.map(lambda v: None if v is None else unicodedata.normalize(
