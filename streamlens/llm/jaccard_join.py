@@ -150,18 +150,25 @@ def _shared_tokens(docs: DataFrame) -> DataFrame:
             .groupBy("bucket").applyInArrow(shared, "token bigint, set_key bigint"))
 
 
-def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``id, size, tokens``: the shingle sets of the documents ``wanted`` (``id``)."""
-    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = list(shingle_sets(batch["text"]))
-            yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array([len(s) for s in found], pa.int64()),
-                 pa.array([s.astype(np.int64) for s in found], pa.list_(pa.int64()))], ["id", "size", "tokens"])
+def _compared_texts(docs: DataFrame, nearest: DataFrame) -> DataFrame:
+    """``id, leader, text`` for every row of ``nearest`` (``id, leader``); of rows that repeat an id the longest text.
+
+    Texts travel, not their sets: they take a third of the space when compressed.
+    """
+    return (docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(nearest.select("id"), "id", "left_semi")
+            .groupBy("id").agg(F.max(F.struct(F.length("text"), "text")).getField("text").alias("text"))
+            .join(nearest, "id").select("id", "leader", "text"))
+
 
-    return (docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(wanted, "id", "left_semi")
-            .mapInArrow(tokens, "id bigint, size bigint, tokens array<bigint>")
-            .groupBy("id").agg(F.max(F.struct("size", "tokens")).alias("set")).select("id", "set.*"))
+def _compare_with_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Whether each text is similar to its leader's, and how many tokens it has."""
+    for batch in batches:
+        sizes, linked = [], []
+        for own, leading in zip(shingle_sets(batch["text"]), shingle_sets(batch["leader_text"])):
+            sizes.append(len(own))
+            linked.append(bool(_similar(len(own), len(leading), len(np.intersect1d(own, leading, assume_unique=True)))))
+        yield pa.RecordBatch.from_arrays([batch["id"], batch["leader"], pa.array(sizes, pa.int64()), pa.array(linked, pa.bool_())],
+                                         ["id", "leader", "tokens", "linked"])
 
 
 def _similar(size_a, size_b, overlap):
@@ -175,9 +182,10 @@ def _open_groups(table: pa.Table) -> pa.Table:
     at once. Of several links between the same two labels, one is returned.
     """
     member = table["member"].to_numpy()
-    sizes, labels, ids = (table[c].to_numpy() for c in ("size", "label", "id"))
-    tokens = table["tokens"].combine_chunks()
-    ends, flat = np.concatenate([[0], np.cumsum(tokens.value_lengths().to_numpy())]), tokens.flatten().to_numpy()
+    labels = table["label"].to_numpy()
+    sets = [tokens for texts in table["text"].chunks for tokens in shingle_sets(texts)]
+    sizes = np.array([len(tokens) for tokens in sets])
+    ends, flat = np.concatenate([[0], np.cumsum(sizes)]), np.concatenate(sets)
     inside = np.flatnonzero(member)
     owner = np.repeat(np.arange(len(member)), np.diff(ends))
     kept = member[owner]
@@ -204,28 +212,26 @@ def similar_texts(docs: DataFrame) -> DataFrame:
 
     ``component_id`` is the smallest id that a chain of links leads to; a
     document without links has its own. Null, empty and blank texts have no
-    shingles and no links. Of rows that repeat an id, the text with the
-    most shingles decides about links; null ids are left unlinked.
+    shingles and no links. Of rows that repeat an id, the longest text
+    decides about links; null ids are left unlinked.
     """
     digests = written_table(shingle_digests(docs), "shingle-digests")
     texts = (digests.where("n_shingles > 0 and doc_id is not null").groupBy("set_key").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("size")))
     shared = written_table(_shared_tokens(docs).join(texts, "set_key").select("token", "id", "size"), "shared-tokens")
     degree = written_table(shared.groupBy("id").agg(F.count("*").alias("degree"), F.max("size").alias("size"))
                            .where(F.col("degree") >= _least_overlap(F.col("size"))).select("id", "degree"), "degrees")
-    shared = shared.join(degree, "id")
 
     # Each text's best connected neighbour, and whether the two are similar.
-    ranked = shared.select("token", F.struct("degree", "id").alias("text"))
+    ranked = shared.join(degree, "id").select("token", "id", F.struct("degree", "id").alias("text"))
     leaders = ranked.groupBy("token").agg(F.max("text").alias("leader"))
-    nearest = written_table(shared.join(leaders, "token").groupBy("id").agg(F.max("leader").getField("id").alias("leader")),
+    nearest = written_table(ranked.select("token", "id").join(leaders, "token").groupBy("id").agg(F.max("leader").getField("id").alias("leader")),
                             "nearest-texts")
-    sets = written_table(_sets(docs, nearest.select("id")), "shingle-sets")
-    leading = sets.select(F.col("id").alias("leader"), F.col("size").alias("leader_size"), F.col("tokens").alias("leader_tokens"))
-    overlap = F.size(F.array_intersect("tokens", "leader_tokens"))
+    texts_compared = written_table(_compared_texts(docs, nearest), "compared-texts")
+    leading = (texts_compared.select(F.col("id").alias("leader"), F.col("text").alias("leader_text"))
+               .join(nearest.select("leader").distinct(), "leader", "left_semi"))
     clusters = written_table(
-        nearest.join(sets, "id").join(leading, "leader")
-        .select("id", "leader", F.col("size").alias("tokens"),
-                _similar(F.col("size"), F.col("leader_size"), overlap).alias("linked")), "clusters")
+        texts_compared.join(leading, "leader").select("id", "leader", "text", "leader_text")
+        .mapInArrow(_compare_with_leaders, "id bigint, leader bigint, tokens bigint, linked boolean"), "clusters")
 
     # Groups: a neighbour's matching texts, and its others, each in parts of bounded size.
     parts = clusters.groupBy("leader", "linked").agg(F.ceil(F.sum("tokens") / GROUP_TOKENS).alias("parts"))
@@ -233,7 +239,7 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     placed = written_table(clusters.join(parts, ["leader", "linked"]).select(
         "id", "leader", "linked", group.alias("group"), F.when(F.col("linked"), F.col("leader")).otherwise(F.col("id")).alias("label")),
         "groups")
-    entries = shared.select("token", "id", "size").distinct().join(placed, "id")
+    entries = shared.join(placed, "id")
     matrix = entries.select("token", F.col("group").alias("other"), F.col("leader").alias("other_leader"),
                             F.col("linked").alias("other_linked")).distinct()
     known = F.col("linked") & F.col("other_linked") & (F.col("leader") == F.col("other_leader"))
@@ -247,7 +253,7 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     members = placed.join(split, F.col("group") == F.col("other")).select(
         "id", "label", "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("splits") - 1)).alias("part"),
         F.lit(True).alias("member"))
-    opened = (queries.unionByName(members).join(sets, "id")
+    opened = (queries.unionByName(members).join(texts_compared.select("id", "text"), "id")
               .groupBy("other", "part").applyInArrow(_open_groups, "a bigint, b bigint"))
 
     links = clusters.where("linked and id <> leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).union(opened)
