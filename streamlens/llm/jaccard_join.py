@@ -62,11 +62,16 @@ def _frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
         for batch in batches:
             for tokens in shingle_sets(batch["text"]):
                 np.add.at(counts, _cell(tokens), 1)
-        packed = [zstandard.compress(part.tobytes()) for part in counts.reshape(_SLICES, width)]
+        # Most counts fit in a byte, so the upper byte planes hardly take space.
+        planes = counts.view(np.uint8).reshape(_SLICES, width, 4).transpose(0, 2, 1)
+        packed = [zstandard.compress(part.tobytes()) for part in planes]
         yield pa.RecordBatch.from_pydict({"slice": pa.array(range(_SLICES), pa.int32()), "counts": pa.array(packed)})
 
     def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(zstandard.decompress(part.as_py()), "<u4").astype(np.int64) for part in table["counts"])
+        total = np.zeros(width, np.int64)
+        for part in table["counts"]:
+            planes = np.frombuffer(zstandard.decompress(part.as_py()), np.uint8).reshape(4, width)
+            total += np.ascontiguousarray(planes.T).view("<u4")[:, 0]
         levels = np.ceil(np.log2(total + 1)).astype(np.uint8)
         return pa.table({"slice": table["slice"][:1], "levels": pa.array([levels.tobytes()]),
                          "total": pa.array([int(total.sum())])})
@@ -150,21 +155,35 @@ def _shared_tokens(docs: DataFrame) -> DataFrame:
             .groupBy("bucket").applyInArrow(shared, "token bigint, set_key bigint"))
 
 
+def _pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pack = zstandard.ZstdCompressor().compress
+    for batch in batches:
+        texts = [(text or "").encode() for text in batch["text"].to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch["id"], pa.array(map(len, texts), pa.int64()), pa.array(map(pack, texts), pa.binary())],
+                                         ["id", "bytes", "packed"])
+
+
+def _packed_sets(packed: pa.Array) -> Iterator[np.ndarray]:
+    unpack = zstandard.ZstdDecompressor().decompress
+    return shingle_sets(pa.array(map(unpack, packed.to_pylist()), pa.large_binary()))
+
+
 def _compared_texts(docs: DataFrame, nearest: DataFrame) -> DataFrame:
-    """``id, leader, text`` for every row of ``nearest`` (``id, leader``); of rows that repeat an id the longest text.
+    """``nearest`` (``id, leader, leads``) with each text, ``packed``; of rows that repeat an id the longest one.
 
-    Texts travel, not their sets: they take a third of the space when compressed.
+    Compressed texts travel, not their sets, which take several times the space.
     """
     return (docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(nearest.select("id"), "id", "left_semi")
-            .groupBy("id").agg(F.max(F.struct(F.length("text"), "text")).getField("text").alias("text"))
-            .join(nearest, "id").select("id", "leader", "text"))
+            .mapInArrow(_pack_texts, "id bigint, bytes bigint, packed binary")
+            .groupBy("id").agg(F.max(F.struct("bytes", "packed")).getField("packed").alias("packed"))
+            .join(nearest, "id"))
 
 
 def _compare_with_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Whether each text is similar to its leader's, and how many tokens it has."""
     for batch in batches:
         sizes, linked = [], []
-        for own, leading in zip(shingle_sets(batch["text"]), shingle_sets(batch["leader_text"])):
+        for own, leading in zip(_packed_sets(batch["packed"]), _packed_sets(batch["leader_packed"])):
             sizes.append(len(own))
             linked.append(bool(_similar(len(own), len(leading), len(np.intersect1d(own, leading, assume_unique=True)))))
         yield pa.RecordBatch.from_arrays([batch["id"], batch["leader"], pa.array(sizes, pa.int64()), pa.array(linked, pa.bool_())],
@@ -183,7 +202,7 @@ def _open_groups(table: pa.Table) -> pa.Table:
     """
     member = table["member"].to_numpy()
     labels = table["label"].to_numpy()
-    sets = [tokens for texts in table["text"].chunks for tokens in shingle_sets(texts)]
+    sets = [tokens for packed in table["packed"].chunks for tokens in _packed_sets(packed)]
     sizes = np.array([len(tokens) for tokens in sets])
     ends, flat = np.concatenate([[0], np.cumsum(sizes)]), np.concatenate(sets)
     inside = np.flatnonzero(member)
@@ -217,8 +236,10 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     """
     digests = written_table(shingle_digests(docs), "shingle-digests")
     texts = (digests.where("n_shingles > 0 and doc_id is not null").groupBy("set_key").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("size")))
-    shared = written_table(_shared_tokens(docs).join(texts, "set_key").select("token", "id", "size"), "shared-tokens")
-    degree = written_table(shared.groupBy("id").agg(F.count("*").alias("degree"), F.max("size").alias("size"))
+    tokens = _shared_tokens(docs).join(texts, "set_key")
+    shared = written_table(tokens.select("token", "id"), "shared-tokens")
+    degree = written_table(shared.groupBy("id").agg(F.count("*").alias("degree"))
+                           .join(texts.groupBy("id").agg(F.max("size").alias("size")), "id")
                            .where(F.col("degree") >= _least_overlap(F.col("size"))).select("id", "degree"), "degrees")
 
     # Each text's best connected neighbour, and whether the two are similar.
@@ -226,25 +247,27 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     leaders = ranked.groupBy("token").agg(F.max("text").alias("leader"))
     nearest = written_table(ranked.select("token", "id").join(leaders, "token").groupBy("id").agg(F.max("leader").getField("id").alias("leader")),
                             "nearest-texts")
+    leads = nearest.select(F.col("leader").alias("id"), F.lit(True).alias("leads")).distinct()
+    nearest = written_table(nearest.join(leads, "id", "left"), "nearest-texts")
     texts_compared = written_table(_compared_texts(docs, nearest), "compared-texts")
-    leading = (texts_compared.select(F.col("id").alias("leader"), F.col("text").alias("leader_text"))
-               .join(nearest.select("leader").distinct(), "leader", "left_semi"))
+    leading = texts_compared.where("leads").select(F.col("id").alias("leader"), F.col("packed").alias("leader_packed"))
     clusters = written_table(
-        texts_compared.join(leading, "leader").select("id", "leader", "text", "leader_text")
+        texts_compared.join(leading, "leader").select("id", "leader", "packed", "leader_packed")
         .mapInArrow(_compare_with_leaders, "id bigint, leader bigint, tokens bigint, linked boolean"), "clusters")
 
     # Groups: a neighbour's matching texts, and its others, each in parts of bounded size.
     parts = clusters.groupBy("leader", "linked").agg(F.ceil(F.sum("tokens") / GROUP_TOKENS).alias("parts"))
     group = F.xxhash64("leader", "linked", F.pmod(F.xxhash64("id"), F.col("parts")))
     placed = written_table(clusters.join(parts, ["leader", "linked"]).select(
-        "id", "leader", "linked", group.alias("group"), F.when(F.col("linked"), F.col("leader")).otherwise(F.col("id")).alias("label")),
-        "groups")
-    entries = shared.join(placed, "id")
-    matrix = entries.select("token", F.col("group").alias("other"), F.col("leader").alias("other_leader"),
-                            F.col("linked").alias("other_linked")).distinct()
-    known = F.col("linked") & F.col("other_linked") & (F.col("leader") == F.col("other_leader"))
-    visits = written_table(entries.join(matrix, "token").where((F.col("group") <= F.col("other")) & ~known)
-                           .groupBy("id", "label", "other").agg(F.count_distinct("token").alias("overlap"), F.max("size").alias("size"))
+        "id", F.col("tokens").alias("size"), group.alias("group"), F.when(F.col("linked"), F.col("leader")).otherwise(F.col("id")).alias("label"),
+        F.when(F.col("linked"), F.col("leader")).alias("family")), "groups")
+
+    # A text with the label of a whole group is known to belong to it.
+    entries = shared.join(placed.select("id", "group", "label"), "id")
+    matrix = shared.join(placed.select("id", F.col("group").alias("other"), "family"), "id").select("token", "other", "family").distinct()
+    visits = written_table(entries.join(matrix, "token").where((F.col("group") <= F.col("other")) & ~F.col("label").eqNullSafe(F.col("family")))
+                           .groupBy("id", "other").agg(F.count_distinct("token").alias("overlap"))
+                           .join(placed.select("id", "label", "size"), "id")
                            .where(F.col("overlap") >= _least_overlap(F.col("size"))), "group-visits")
 
     split = visits.groupBy("other").agg(F.ceil(F.count("*") / GROUP_QUERIES).alias("splits"))
@@ -253,7 +276,7 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     members = placed.join(split, F.col("group") == F.col("other")).select(
         "id", "label", "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("splits") - 1)).alias("part"),
         F.lit(True).alias("member"))
-    opened = (queries.unionByName(members).join(texts_compared.select("id", "text"), "id")
+    opened = (queries.unionByName(members).join(texts_compared.select("id", "packed"), "id")
               .groupBy("other", "part").applyInArrow(_open_groups, "a bigint, b bigint"))
 
     links = clusters.where("linked and id <> leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).union(opened)
