@@ -26,7 +26,7 @@ CREDENTIAL_NAME = r"(?i)(pass(word|wd|phrase)?|pwd|secret|token|credentials?|api
 # Access key ids of a large cloud provider: four letters and 16 characters.
 ACCESS_KEY_ID = r"^A[KS]IA[0-9A-Z]{16}$"
 
-# The forest is fitted on at most this many labelled findings; all are judged.
+# The forest is fitted on at most this many labelled findings of each class; all are judged.
 TRAIN_FINDINGS = 20_000
 TREES, DEPTH = 20, 6
 # The dictionary: the commonest words beside findings.
@@ -86,6 +86,13 @@ def _with_features(findings: DataFrame, dictionary: list[str]) -> DataFrame:
     return findings.withColumns({name: value for name, value in zip(FEATURES, values)})
 
 
+def _certain_label() -> Column:
+    secret = (F.concat_ws(" ", "before", "word").rlike(CREDENTIAL_NAME) & (F.length("candidate") >= 16)
+              | F.col("candidate").rlike(ACCESS_KEY_ID))
+    plain = F.col("candidate").rlike(r"^[0-9_\-]+$") | F.col("candidate").rlike(r"[a-z]{12,}")
+    return F.when(plain, 0.0).when(secret, 1.0)
+
+
 def certain_labels(findings: DataFrame) -> DataFrame:
     """``findings`` that a rule can label for certain, with ``label`` 1 for secrets and 0 for others.
 
@@ -93,28 +100,33 @@ def certain_labels(findings: DataFrame) -> DataFrame:
     ids; certain non-secrets are plain numbers and candidates that are mostly
     one run of letters.
     """
-    secret = (F.concat_ws(" ", "before", "word").rlike(CREDENTIAL_NAME) & (F.length("candidate") >= 16)
-              | F.col("candidate").rlike(ACCESS_KEY_ID))
-    plain = F.col("candidate").rlike(r"^[0-9_\-]+$") | F.col("candidate").rlike(r"[a-z]{12,}")
-    return findings.withColumn("label", F.when(plain, 0.0).when(secret, 1.0)).where("label is not null")
+    return findings.withColumn("label", _certain_label()).where("label is not null")
 
 
 class Forest:
     """A fitted forest with its dictionary. ``model`` is None if the labels held
-    a single class, which every finding then gets."""
+    a single class, from which no forest can learn; rules then judge each finding."""
 
-    def __init__(self, dictionary: list[str], model: PipelineModel | None, only: float = 1.0):
-        self.dictionary, self.model, self.only = dictionary, model, only
+    def __init__(self, dictionary: list[str], model: PipelineModel | None):
+        self.dictionary, self.model = dictionary, model
 
 
 def train_forest(labelled: DataFrame, seed: int = 7) -> Forest:
-    """Fit a random forest on labelled findings (``label`` 0 or 1)."""
-    sample = written_table(labelled.orderBy(F.xxhash64("doc_id", "place", "part"), "candidate").limit(TRAIN_FINDINGS),
-                           "labelled-findings")
+    """Fit a random forest on labelled findings (``label`` 0 or 1).
+
+    Each class has its own sample, and the rarer one's findings are repeated until
+    both weigh about the same, so that a few secrets among many numbers count.
+    """
+    samples = [labelled.where(F.col("label") == label).orderBy(F.xxhash64("doc_id", "place", "part"), "candidate")
+               .limit(TRAIN_FINDINGS) for label in (0, 1)]
+    sample = written_table(samples[0].unionByName(samples[1]), "labelled-findings")
     dictionary = _dictionary(sample)
-    classes = [row["label"] for row in sample.select("label").distinct().collect()]
-    if len(classes) < 2:
-        return Forest(dictionary, None, classes[0] if classes else 1.0)
+    sizes = {row["label"]: row["count"] for row in sample.groupBy("label").count().collect()}
+    if len(sizes) < 2:
+        return Forest(dictionary, None)
+    rarer = min(sizes, key=sizes.get)
+    times = F.when(F.col("label") == rarer, round(max(sizes.values()) / sizes[rarer])).otherwise(1)
+    sample = sample.withColumn("copy", F.explode(F.sequence(F.lit(1), times)))
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
     trees = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=seed, featuresCol="features", labelCol="label")
     ready = vectors.transform(_with_features(sample, dictionary))
@@ -124,7 +136,7 @@ def train_forest(labelled: DataFrame, seed: int = 7) -> Forest:
 def judge(findings: DataFrame, forest: Forest) -> DataFrame:
     """``findings`` with ``score`` (0 to 1) and ``is_secret`` (a score of 0.5 or more)."""
     if forest.model is None:
-        scored = findings.withColumn("score", F.lit(forest.only))
+        scored = findings.withColumn("score", F.coalesce(_certain_label(), F.lit(0.0)))
     else:
         scored = forest.model.transform(_with_features(findings, forest.dictionary)).withColumn(
             "score", vector_to_array("probability")[1])

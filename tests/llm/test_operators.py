@@ -128,6 +128,28 @@ def test_secrets_are_masked_and_numbers_stay(spark):
     assert masked[7] == "the mill password=[secret] runs by order 4524132264652807 today [secret]"
 
 
+def masked_texts(frame):
+    found = secret_scan.find_candidates(frame)
+    judged = secret_scan.judge(found, secret_scan.train_forest(secret_scan.certain_labels(found)))
+    return {r.doc_id: r.text for r in secret_scan.mask_secrets(frame, judged).collect()}
+
+
+def test_rare_secrets_among_many_numbers_are_masked(spark, monkeypatch):
+    monkeypatch.setattr(secret_scan, "TRAIN_FINDINGS", 40)
+    rows = [(i, f"the mill runs by order 4524132264{i:06d} today") for i in range(2000)]
+    rows += [(i, f"the mill password=9f{i}c0ffee12345678 runs") for i in range(5000, 5003)]  # made-up passwords
+    masked = masked_texts(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert masked == dict(rows[:2000]) | {i: "the mill password=[secret] runs" for i in range(5000, 5003)}
+
+
+def test_labels_of_one_class_do_not_decide_for_all(spark):
+    secret = (1, "the mill password=9f01c0ffee12345678 runs")  # a made-up password
+    file = (2, "see notes/2024/may-mill_07 for more")
+    assert masked_texts(spark.createDataFrame([secret, file], "doc_id long, text string")) == {
+        1: "the mill password=[secret] runs", 2: file[1]}
+    assert masked_texts(spark.createDataFrame([file], "doc_id long, text string")) == dict([file])
+
+
 def test_personal_spans_equal_regular_expressions():
     patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
                 "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
