@@ -150,6 +150,28 @@ def test_labels_of_one_class_do_not_decide_for_all(spark):
     assert masked_texts(spark.createDataFrame([file], "doc_id long, text string")) == dict([file])
 
 
+def test_short_quoted_and_digit_free_secrets_are_masked(spark):
+    # Made-up credentials, each with what must be left of its text.
+    pairs = [("the mill password=Tr0ub4dor&3 runs", "the mill password=[secret] runs"),
+             ("set api_key=AbCdEfGhIjKlMnOpQrStUv, then go", "set api_key=[secret], then go"),
+             ('{"user": "a", "password": "four wet 7 mills", "b": 1}', '{"user": "a", "password": "[secret]", "b": 1}'),
+             ("MILL_SERVER_ACCESS_KEY=k7&x a k7 x", "MILL_SERVER_ACCESS_KEY=[secret] a k7 x"),
+             ("pwd: a1\nthe a1 road", "pwd: [secret]\nthe a1 road"),
+             ("token = 'Qr7&tuvw' and again Qr7&tuvw.", "token = '[secret]' and again [secret]."),
+             ('password="" and no more', 'password="" and no more')]
+    words = [(100 + i, f"an enverchkeitbelichen mill by order 45241322646528{i:02d}") for i in range(30)]
+    masked = masked_texts(spark.createDataFrame([*enumerate(a for a, _ in pairs), *words], "doc_id long, text string"))
+    assert masked == dict(enumerate(b for _, b in pairs)) | dict(words)
+
+
+def test_candidates_are_numbered_by_word(spark):
+    text = " see  token = 'a b' c/0123456789abcdef,fedcba9876543210 end"
+    found = secret_scan.find_candidates(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert [(r.place, r.part, r.before, r.after, r.candidate, r.assigned) for r in found] == [
+        (4, 0, "token =", "c/0123456789abcdef,fedcba9876543210", "a b", True),
+        (5, 0, "= 'a b'", "end", "c/0123456789abcdef", False), (5, 1, "= 'a b'", "end", "fedcba9876543210", False)]
+
+
 def test_personal_spans_equal_regular_expressions():
     patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
                 "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
