@@ -37,17 +37,23 @@ def _pieces(text: str) -> list[str]:
 
 
 class TextEncoder:
-    """Encodes texts as ``encode(text, add_special_tokens=False)`` does; strings
-    that look like special tokens are ordinary text."""
+    """Encodes texts as ``encode(text, add_special_tokens=False)`` does: strings
+    that spell one of the tokenizer's added tokens become that token."""
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        added = sorted((token.content for token in self._tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self._added = re.compile(f"({'|'.join(map(re.escape, added))})") if added else None
         self._known: dict[str, bytes] = {}
 
+    def _cut(self, text: str) -> list[str]:
+        """Added tokens as pieces of their own, and the pieces of the stretches between them."""
+        parts = self._added.split(text) if self._added else [text]
+        return [piece for i, part in enumerate(parts) for piece in ([part] if i % 2 else _pieces(part))]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        cut = [_pieces(text) for text in texts]
+        cut = [self._cut(text) for text in texts]
         wanted = set().union(*cut)
         if len(self._known) + len(wanted) > MAX_PIECES:
             self._known.clear()

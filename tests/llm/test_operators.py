@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from streamlens.llm import (bitplanes, components, edits, fingerprints, jaccard_join, mixing, packing, personal_data,
-                            quality, secret_scan, topk_search, warc)
+                            quality, secret_scan, token_ids, topk_search, warc)
 
 DOCS = "doc_id long, text string, source string, size string"
 WORDS = [a + b for a in ("ka", "lo", "mi", "ten", "ur") for b in ("sa", "dir", "pon", "ek", "wu", "jal")]
@@ -61,7 +61,6 @@ def test_mix_reaches_targets(spark, docs):
 def test_token_files_round_trip(spark, docs, tmp_path):
     path = tokenizer("word_bpe_49k.json")
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     bitplanes.write_token_files(docs, path, 1, str(tmp_path / "ids"))
     got = {r.doc_id: r for r in bitplanes.read_token_files(spark, str(tmp_path / "ids")).collect()}
     start = 0
@@ -72,6 +71,16 @@ def test_token_files_round_trip(spark, docs, tmp_path):
         start += len(ids)
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_texts_with_added_tokens_get_the_tokenizers_ids(name):
+    plain, draw = Tokenizer.from_file(tokenizer(name)), random.Random(6)
+    parts = ["<|endoftext|>", "<|startoftext|>", "<|endoftext", "|>", " ", "  ", "\n", "a", "Mill", "it's", "é", "42", ".", "'"]
+    texts = ["a <|endoftext|> b", *("".join(draw.choice(parts) for _ in range(draw.randrange(12))) for _ in range(3000))]
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in token_ids.TextEncoder(tokenizer(name)).encode(texts)]
+    for text, ids in zip(texts, got):
+        assert ids == plain.encode(text, add_special_tokens=False).ids, text
+
+
 def test_top_k_equals_brute_force(spark):
     draw = np.random.default_rng(3)
     vectors = draw.integers(-9, 9, (300, 8)).astype(float)
