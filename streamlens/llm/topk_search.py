@@ -64,10 +64,11 @@ def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _best(scores: np.ndarray, ids: np.ndarray, own: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per query the ids and scores of its k best rows, ties to the smaller id."""
+    """Per query the ids and scores of its k best rows of other ids, ties to the smaller id."""
     for row, query in zip(scores, own):
-        if len(row) > k + 1:
-            floor = np.partition(row, len(row) - k - 1)[len(row) - k - 1]
+        enough = k + np.count_nonzero(ids == query)
+        if len(row) > enough:
+            floor = np.partition(row, len(row) - enough)[len(row) - enough]
             near = np.flatnonzero(row >= floor)
         else:
             near = np.arange(len(row))

@@ -96,6 +96,12 @@ def test_top_k_equals_brute_force(spark):
     assert {tuple(r) for r in got} == want
 
 
+def test_best_rows_are_whole_when_the_querys_id_repeats():
+    scores, ids = np.array([[9, 9, 9, 5, 4, 3]]), np.array([1, 1, 1, 2, 3, 4])
+    (found, score), = topk_search._best(scores, ids, np.array([1]), 2)
+    assert (found.tolist(), score.tolist()) == ([2, 3], [5, 4])
+
+
 def test_warc_round_trip_with_magic_in_payload(spark, tmp_path):
     trap = "x" * 300 + warc.MAGIC + "WARC-Type: response\r\nWARC-Record-ID: <urn:page:77>\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n" + "y" * 50
     pages = [(i, f"http://h/{i}", f"<p>{i}</p>" * (i % 40)) for i in range(60)] + [
