@@ -19,7 +19,6 @@ file behind, and lets a reader fetch the index without the planes.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +26,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streamlens.llm.token_ids import in_blocks, text_encoder
+from streamlens.llm.token_ids import text_encoder
 from streamlens.session import written_table
 
 BLOCK_IDS = 1 << 14
@@ -64,7 +63,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, path: str) -
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer)
-        segment, place, ids, doc_ids, sizes = 0, 0, [], [], []
+        segment, place, held, ids, doc_ids, sizes = 0, 0, 0, [], [], []
 
         def row():
             return pa.RecordBatch.from_pydict(
@@ -72,14 +71,14 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, path: str) -
                  "planes": [to_planes(b"".join(ids))]}, schema=arrow_schema)
 
         for batch in batches:
-            coded = chain.from_iterable(map(encoder.encode, in_blocks(batch["text"].to_pylist())))
-            for segment, doc_id, text_ids in zip(batch["segment"].to_pylist(), batch["doc_id"].to_pylist(), coded):
+            for segment, doc_id, text_ids in zip(batch["segment"].to_pylist(), batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
                 ids.append(text_ids + end)
                 doc_ids.append(doc_id)
                 sizes.append(len(ids[-1]) // 4)
-                if sum(sizes) >= CHUNK_IDS:
+                held += sizes[-1]
+                if held >= CHUNK_IDS:
                     yield row()
-                    place, ids, doc_ids, sizes = place + sum(sizes), [], [], []
+                    place, held, ids, doc_ids, sizes = place + held, 0, [], [], []
         if doc_ids:
             yield row()
 

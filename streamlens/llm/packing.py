@@ -13,14 +13,13 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.llm.token_ids import in_blocks, text_encoder
+from streamlens.llm.token_ids import text_encoder
 from streamlens.session import written_table
 
 SEQUENCE_LENGTH = 2048
@@ -47,8 +46,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, length: int = SEQ
         encoder = text_encoder(tokenizer)
         for batch in batches:
             rows = []
-            coded = chain.from_iterable(map(encoder.encode, in_blocks(batch["text"].to_pylist())))
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), coded):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
                 ids += end
                 size = len(ids) // 4
                 cuts = [0, *range(size % length or length, size + 1, length)]

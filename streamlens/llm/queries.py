@@ -11,8 +11,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.llm import bitplanes, edits, fingerprints, jaccard_join, mixing, packing, quality, secret_scan, topk_search, warc
+from streamlens.llm import (bitplanes, edits, fill_in_middle, fingerprints, hard_negatives, jaccard_join, mixing, mixture_packing,
+                            packing, quality, secret_scan, topk_search, warc)
 from streamlens.llm import personal_data as personal_data_spans
+from streamlens.llm.vector_arrays import quantized
 from streamlens.session import scratch_dir, written_table
 from streamlens.sources.tables import read_table
 
@@ -38,7 +40,7 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 best matches of every twentieth embedding among all others."""
-    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", topk_search.quantized(F.col("embedding")).alias("vector"))
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", quantized(F.col("embedding")).alias("vector"))
     return topk_search.top_k(vectors, F.col("vec_id") % 20 == 0, k=20)
 
 
@@ -117,3 +119,24 @@ def web_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_dir(spark, "warc")
     warc.write_warc(read_table(spark, data_dir, "pages"), path)
     return warc.read_warc(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding, with a seventh of the labels moved on by one."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, data_dir, "embeddings").select(
+        "vec_id", moved.alias("label"), quantized(F.col("embedding"), 256).alias("vector"))
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 50 == 0)
+
+
+def middle_filled_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for filling in the middle, and the text rebuilt from that."""
+    moved = fill_in_middle.fill_in_middle(read_table(spark, data_dir, "documents"))
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def mixed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 4,096 tokens, each with the mixture of the whole corpus."""
+    packed = mixture_packing.pack_mixture(read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"), 2)
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from streamlens.llm.vector_arrays import matrix, products
 from streamlens.session import written_table
 
 PIVOTS, RINGS = 32, 16
@@ -27,42 +28,10 @@ SAMPLE_ROWS = 4096
 # Vectors and queries that meet in one task at most.
 SEGMENT_ROWS, QUERY_ROWS = 16_384, 16_384
 
-# Largest value up to which every whole number is a double.
-_EXACT = float(1 << 53)
-
 FLOORS = pa.schema([("query_id", pa.int64()), ("kth", pa.float64())])
 FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 
 
-def quantized(embedding: Column) -> Column:
-    """Each component x as ``floor(64 * x)``; null if the vector is null or holds
-    a null or non-finite component."""
-    finite = F.forall(embedding, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    return F.when(finite, F.transform(embedding, lambda x: F.floor(x.cast("double") * 64).cast("double")))
-
-
-def _matrix(column: pa.ChunkedArray | pa.Array, width: int) -> np.ndarray:
-    """Vectors as rows; shorter ones are filled up with zeros."""
-    if isinstance(column, pa.ChunkedArray):
-        column = column.combine_chunks()
-    sizes = column.value_lengths().to_numpy(zero_copy_only=False)
-    values = column.flatten().to_numpy(zero_copy_only=False)
-    if (sizes == width).all():
-        return values.reshape(-1, width)
-    out = np.zeros((len(sizes), width))
-    out[np.repeat(np.arange(len(sizes)), sizes), np.arange(len(values)) - np.repeat(np.cumsum(sizes) - sizes, sizes)] = values
-    return out
-
-
-def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Exact integer inner products of whole-numbered rows, kept within 64 bits."""
-    if np.abs(a).max(initial=0) * np.abs(b).max(initial=0) * max(1, a.shape[1]) < _EXACT:
-        return (a @ b.T).astype(np.int64)
-    whole = np.vectorize(int, otypes=[object])
-    limit = (1 << 63) - 1
-    return np.clip(whole(a) @ whole(b).T, -limit, limit).astype(np.int64)
-
-
 def _best(scores: np.ndarray, ids: np.ndarray, own: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per query the ids and scores of its k best rows of other ids, ties to the smaller id."""
     for row, query in zip(scores, own):
@@ -80,7 +49,7 @@ def _best(scores: np.ndarray, ids: np.ndarray, own: np.ndarray, k: int) -> Itera
 def _pivots(vectors: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Pivots far from each other, and ring borders, from a bounded sample."""
     rows = vectors.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_ROWS).select("vector").toArrow()["vector"]
-    sample = _matrix(rows, width)
+    sample = matrix(rows, width)
     chosen, apart = [0], np.linalg.norm(sample - sample[0], axis=1)
     while len(chosen) < min(PIVOTS, len(sample)) and apart.max() > 0:
         chosen.append(int(apart.argmax()))
@@ -107,7 +76,7 @@ def top_k(vectors: DataFrame, queries: Column, k: int = 20) -> DataFrame:
 
     def annuli(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = _matrix(batch["vector"], width)
+            rows = matrix(batch["vector"], width)
             apart = np.stack([np.linalg.norm(rows - pivot, axis=1) for pivot in pivots], axis=1)
             nearest = apart.argmin(axis=1)
             distance = apart[np.arange(len(rows)), nearest]
@@ -133,11 +102,11 @@ def top_k(vectors: DataFrame, queries: Column, k: int = 20) -> DataFrame:
         out = []
         seeking = table["seeking"].to_numpy()
         indexed, asking = table.filter(pa.array(~seeking)), table.filter(pa.array(seeking))
-        ids, rows = indexed["vec_id"].to_numpy(), _matrix(indexed["vector"], width)
+        ids, rows = indexed["vec_id"].to_numpy(), matrix(indexed["vector"], width)
         for at in range(0, asking.num_rows if len(ids) else 0, 512):
             block = asking.slice(at, 512)
             own = block["vec_id"].to_numpy()
-            found = list(_best(_products(_matrix(block["vector"], width), rows), ids, own, k))
+            found = list(_best(products(matrix(block["vector"], width), rows), ids, own, k))
             if floors:
                 kth = [float(score[-1]) if len(score) == k else None for _, score in found]
                 out.append(pa.table({"query_id": own, "kth": pa.array(kth, pa.float64())}))
@@ -157,7 +126,7 @@ def top_k(vectors: DataFrame, queries: Column, k: int = 20) -> DataFrame:
         low, high, norm = (rings[c].to_numpy() for c in ("low", "high", "norm"))
         owner = rings["annulus"].to_numpy() // RINGS
         for batch in batches:
-            rows = _matrix(batch["vector"], width)
+            rows = matrix(batch["vector"], width)
             apart = np.stack([np.linalg.norm(rows - pivot, axis=1) for pivot in pivots], axis=1)[:, owner]
             gap = np.maximum(np.maximum(apart - high, low - apart), 0)
             bound = ((rows ** 2).sum(axis=1)[:, None] + norm - gap ** 2) / 2

@@ -9,12 +9,14 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from streamlens.llm import (bitplanes, components, edits, fingerprints, jaccard_join, mixing, packing, personal_data,
-                            quality, secret_scan, token_ids, topk_search, warc)
+                            quality, secret_scan, token_ids, topk_search,
+                            vector_arrays, warc)
 
 DOCS = "doc_id long, text string, source string, size string"
 WORDS = [a + b for a in ("ka", "lo", "mi", "ten", "ur") for b in ("sa", "dir", "pon", "ek", "wu", "jal")]
@@ -76,7 +78,7 @@ def test_texts_with_added_tokens_get_the_tokenizers_ids(name):
     plain, draw = Tokenizer.from_file(tokenizer(name)), random.Random(6)
     parts = ["<|endoftext|>", "<|startoftext|>", "<|endoftext", "|>", " ", "  ", "\n", "a", "Mill", "it's", "é", "42", ".", "'"]
     texts = ["a <|endoftext|> b", *("".join(draw.choice(parts) for _ in range(draw.randrange(12))) for _ in range(3000))]
-    got = [np.frombuffer(ids, "<u4").tolist() for ids in token_ids.TextEncoder(tokenizer(name)).encode(texts)]
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in token_ids.TextEncoder(tokenizer(name)).encode(pa.array(texts))]
     for text, ids in zip(texts, got):
         assert ids == plain.encode(text, add_special_tokens=False).ids, text
 
@@ -87,7 +89,7 @@ def test_top_k_equals_brute_force(spark):
     vectors[50:80] = vectors[50]
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     frame = spark.createDataFrame([*rows, (900, None), (920, [1.0, None]), (940, [float("nan")])], "vec_id long, e array<double>")
-    frame = frame.select("vec_id", topk_search.quantized(F.transform("e", lambda x: x / 64)).alias("vector"))
+    frame = frame.select("vec_id", vector_arrays.quantized(F.transform("e", lambda x: x / 64)).alias("vector"))
     got = topk_search.top_k(frame, F.col("vec_id") % 20 == 0, 5).collect()
     want = set()
     for q in range(0, 300, 20):
