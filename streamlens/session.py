@@ -13,14 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 _scratch: list[str] = []
 
 # Settings every job here benefits from: adaptive execution (runtime
-# broadcast decisions, partition coalescing, skew splitting), UTC session time
-# and Arrow for the few Pandas-backed steps.
+# broadcast decisions, partition coalescing, skew splitting), UTC session time,
+# Arrow for the few Pandas-backed steps, and stream state on disk in place of
+# the executors' heaps.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 

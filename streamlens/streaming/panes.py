@@ -17,8 +17,8 @@ a ``foreachBatch`` processor:
    watermark passes the window end and one cumulative late pane per batch
    with late rows; ``final`` emits each window once, when the watermark
    passes its end plus the lateness (or the input ends); ``upsert`` emits the
-   current result of every window that changed, and the keyed table is the
-   newest row per key.
+   current result of every window that changed, for a keyed table to take in
+   (see ``streamlens.streaming.results``).
 4. Windows whose lateness has expired leave the state.
 
 State, clock and sink are Parquet versions named by micro-batch id under the
@@ -37,13 +37,12 @@ from pyspark.sql import functions as F
 from streamlens.functions.windows import to_micros, truncating_mean, window_end
 from streamlens.operators.lateness import LATE, ON_TIME, status_of
 from streamlens.streaming import state as versions
+from streamlens.streaming.results import RESULT_SCHEMA
 
 STATE_SCHEMA = ("location string, window_start timestamp, on_n long, on_s long, on_emitted boolean, "
                 "tot_n long, tot_s long, next_pane int")
 PANE_SCHEMA = ("location string, window_start timestamp, window_end timestamp, pane_index int, "
                "timing string, count long, average_temperature int")
-RESULT_SCHEMA = ("location string, window_start timestamp, window_end timestamp, count long, "
-                 "average_temperature int")
 
 MODES = ("panes", "final", "upsert")
 
@@ -52,26 +51,10 @@ MODES = ("panes", "final", "upsert")
 PARTIAL_SCHEMA = "location string, window_start timestamp, batch long, n long, s long, mx timestamp"
 
 
-def keyed_sink(spark: SparkSession, root: str) -> Callable[[DataFrame, int], None]:
-    """A table with one row per location and window: each write replaces the
-    whole table with its next version and drops the one before the last."""
-    written: list[int] = []
-
-    def write(changed: DataFrame, batch_id: int) -> None:
-        earlier = [v for v in versions.versions(spark, root) if v < batch_id]
-        current = versions.read_version(spark, root, earlier[-1] if earlier else None, RESULT_SCHEMA)
-        kept = current.join(changed.select("location", "window_start"), ["location", "window_start"], "left_anti")
-        versions.write_version(kept.unionByName(changed), root, batch_id)
-        for old in [v for v in written if earlier and v < earlier[-1]]:
-            versions.remove_version(spark, root, old)
-            written.remove(old)
-        written.append(batch_id)
-    return write
-
-
-def parquet_sink(root: str) -> Callable[[DataFrame, int], None]:
+def parquet_sink(root: str, run: int) -> Callable[[DataFrame, int], None]:
+    """Append to a table, noting which run of the job wrote each row."""
     def write(df: DataFrame, batch_id: int) -> None:
-        versions.write_version(df, root, batch_id)
+        versions.write_version(df.withColumn("run", F.lit(run)), root, batch_id)
     return write
 
 

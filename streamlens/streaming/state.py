@@ -61,6 +61,13 @@ def read_small_json(spark: SparkSession, root: str, batch_id: int) -> dict:
     return json.loads(text) if text else {}
 
 
+def start_run(spark: SparkSession, root: str) -> int:
+    """Note that a run of a job starts; return its number, from 1."""
+    number = max(versions(spark, root), default=0) + 1
+    write_small_json(spark, root, number, {"run": number})
+    return number
+
+
 def read_version(spark: SparkSession, root: str, batch_id: int | None, schema: str) -> DataFrame:
     if batch_id is None:
         return spark.createDataFrame([], schema)
@@ -71,8 +78,12 @@ def write_version(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(version_path(root, batch_id))
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder (only ever called for those the caller wrote itself in the same run)."""
+    fs, folder = _fs(spark, path)
+    fs.delete(folder, True)
+
+
 def remove_version(spark: SparkSession, root: str, batch_id: int) -> None:
-    """Delete one version folder (only ever called for versions the caller
-    wrote itself in the same run)."""
-    fs, _ = _fs(spark, root)
-    fs.delete(spark._jvm.org.apache.hadoop.fs.Path(version_path(root, batch_id)), True)
+    """Delete one version folder, under the same condition."""
+    remove_folder(spark, version_path(root, batch_id))

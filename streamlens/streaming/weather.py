@@ -18,9 +18,10 @@ from pyspark.sql.streaming import StreamingQuery
 from streamlens.functions.windows import window_start
 from streamlens.operators.lateness import arrival_batch
 from streamlens.operators.statistics import usable_rows
-from streamlens.streaming.panes import PANE_SCHEMA, RESULT_SCHEMA, PaneProcessor, keyed_sink, parquet_sink
+from streamlens.streaming.panes import PANE_SCHEMA, PaneProcessor, parquet_sink
+from streamlens.streaming.results import RESULT_SCHEMA, read_results, results_sink
 from streamlens.streaming.sources import readings_stream
-from streamlens.streaming.state import read_version, versions
+from streamlens.streaming.state import start_run, versions
 
 WINDOW = timedelta(seconds=10)
 LATENESS = timedelta(seconds=20)
@@ -38,8 +39,9 @@ def start_weather_stream(spark: SparkSession, source_dir: str, sink_dir: str, ch
                          available_now: bool = False, max_files_per_trigger: int | None = None,
                          processing_time: str = "1 second") -> tuple[StreamingQuery, PaneProcessor]:
     """Start the statistics stream; returns the query and its processor."""
+    run = start_run(spark, os.path.join(checkpoint_dir, "runs"))
     processor = PaneProcessor(spark, os.path.join(checkpoint_dir, "panes"),
-                              keyed_sink(spark, sink_dir) if mode == "upsert" else parquet_sink(sink_dir),
+                              results_sink(spark, sink_dir) if mode == "upsert" else parquet_sink(sink_dir, run),
                               mode, size, lateness)
     stream = _arrivals(readings_stream(spark, source_dir, max_files_per_trigger), size)
     writer = (stream.writeStream.foreachBatch(processor)
@@ -61,10 +63,13 @@ def run_until_input_ends(spark: SparkSession, source_dir: str, sink_dir: str, ch
     return read_sink(spark, sink_dir, mode)
 
 
-def read_sink(spark: SparkSession, sink_dir: str, mode: str = "panes") -> DataFrame:
-    """The sink table: all appended rows, or for ``upsert`` the current row of each key."""
-    schema = PANE_SCHEMA if mode == "panes" else RESULT_SCHEMA
-    written = versions(spark, sink_dir)
-    if not written or mode == "upsert":
-        return read_version(spark, sink_dir, written[-1] if written else None, schema)
+def read_sink(spark: SparkSession, sink_dir: str, mode: str = "panes", with_run: bool = False) -> DataFrame:
+    """The sink table: all appended rows, or for ``upsert`` the current row of each key.
+
+    ``with_run`` adds to appended rows the number of the run that wrote them, from 1."""
+    if mode == "upsert":
+        return read_results(spark, sink_dir)
+    schema = (PANE_SCHEMA if mode == "panes" else RESULT_SCHEMA) + (", run int" if with_run else "")
+    if not versions(spark, sink_dir):
+        return spark.createDataFrame([], schema)
     return spark.read.schema(schema + ", batch long").parquet(sink_dir).drop("batch")

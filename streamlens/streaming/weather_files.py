@@ -6,12 +6,14 @@ modification time as the event time of its lines, quarantines bad lines and
 writes on-time and cumulative late panes of per-location 10 s window
 statistics as ``location,count,mean`` text lines, at most two shard files per
 window and pane. Each micro-batch (one discovery of new files) is one arrival
-batch for the watermark.
+batch for the watermark. A log lists every file that was read, when and by which run.
 """
 
 from __future__ import annotations
 
 import os
+import time
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,10 +24,10 @@ from streamlens.functions.weather import format_statistics
 from streamlens.functions.windows import window_end, window_start
 from streamlens.operators.lateness import LATE, ON_TIME, arrival_batch
 from streamlens.operators.measurements import WEATHER_FILE_NAME, with_parsed
-from streamlens.sources.text_files import numbered_lines
+from streamlens.sources.text_files import numbered_lines, split_numbered_lines
 from streamlens.streaming.panes import PANE_SCHEMA, PaneProcessor
 from streamlens.streaming.sources import text_files_stream
-from streamlens.streaming.state import read_version, write_version
+from streamlens.streaming.state import read_version, start_run, versions, write_version
 
 WINDOW = timedelta(seconds=10)
 LATENESS = timedelta(seconds=20)
@@ -59,21 +61,57 @@ def read_pane_files(spark: SparkSession, root: str, size: timedelta = WINDOW) ->
                      F.col("value").alias("line"))
 
 
+FILE_LOG_SCHEMA = "file_path string, arrived_at timestamp, modified_at timestamp, lines long, run int"
+
+
+class FileLog:
+    """Lists the files that a watch of ``landing_dir`` has read, with their paths below it. Files of no bytes are left out.
+
+    ``arrivals`` (``file_path, arrived_at``) says when each file was discovered, for landing folders
+    that are replayed; a file that it lacks fails the job. Without it, files are discovered when read.
+    """
+
+    def __init__(self, spark: SparkSession, landing_dir: str, log_dir: str, run: int, arrivals: DataFrame | None = None):
+        self.root = spark._jvm.org.apache.hadoop.fs.Path(landing_dir).toUri().getPath().rstrip("/") + "/"
+        self.log_dir, self.run, self.arrivals = log_dir, run, arrivals
+
+    def discovered(self, files: DataFrame) -> DataFrame:
+        """The weather files among ``files``, with their paths below the landing folder and ``arrived_at``."""
+        below = F.substring_index(F.col("file_path"), self.root, -1)
+        files = files.where(F.col("file_name").rlike(WEATHER_FILE_NAME)).withColumn("file_path", below)
+        if self.arrivals is None:
+            return files.withColumn("arrived_at", F.current_timestamp())
+        unknown = F.raise_error(F.concat(F.lit("no arrival time is known for "), F.col("file_path")))
+        return (files.join(self.arrivals.select("file_path", "arrived_at"), "file_path", "left")
+                .withColumn("arrived_at", F.coalesce("arrived_at", unknown)))
+
+    def write(self, discovered: DataFrame, batch_id: int) -> None:
+        lines = F.size(split_numbered_lines(F.col("value"))).cast("long").alias("lines")
+        write_version(discovered.select("file_path", "arrived_at", "modified_at", lines, F.lit(self.run).alias("run")),
+                      self.log_dir, batch_id)
+
+
+def read_file_log(spark: SparkSession, log_dir: str) -> DataFrame:
+    """Every file read so far, once: ``file_path, arrived_at, modified_at, lines, run``."""
+    if not versions(spark, log_dir):
+        return spark.createDataFrame([], FILE_LOG_SCHEMA)
+    return spark.read.schema(FILE_LOG_SCHEMA + ", batch long").parquet(log_dir).drop("batch")
+
+
 class WeatherFileBatch:
-    """``foreachBatch`` step: parse, quarantine, then run the pane processor.
+    """``foreachBatch`` step: log the files, parse, quarantine, then run the pane processor.
 
-    ``arrivals`` (``file_name, arrived_at``) says when each file was discovered, so
-    that one micro-batch can cover many arrival seconds; without it, all files
-    of a micro-batch arrived together."""
+    If the log knows when files arrived, one micro-batch can cover many arrival seconds;
+    otherwise all files of a micro-batch arrived together."""
 
-    def __init__(self, spark: SparkSession, output_dir: str, quarantine_dir: str, work_dir: str,
-                 size: timedelta = WINDOW, lateness: timedelta = LATENESS, arrivals: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, log: FileLog, output_dir: str, quarantine_dir: str, work_dir: str,
+                 size: timedelta = WINDOW, lateness: timedelta = LATENESS):
+        self.log = log
         self.output_dir = output_dir
         self.quarantine_dir = quarantine_dir
         self.recorded_dir = os.path.join(work_dir, "recorded")
-        self.arrivals = arrivals
         self.processor = PaneProcessor(spark, work_dir, self._write_panes, "panes", size, lateness,
-                                       hold_newest=arrivals is not None)
+                                       hold_newest=log.arrivals is not None)
         self.size = size
 
     def _write_panes(self, panes: DataFrame, batch_id: int) -> None:
@@ -85,11 +123,10 @@ class WeatherFileBatch:
         write_pane_files(recorded.join(touched, ["window_start", "pane_index"], "left_semi"), self.output_dir)
 
     def __call__(self, files: DataFrame, batch_id: int) -> None:
-        files = files.where(F.col("file_name").rlike(WEATHER_FILE_NAME))
-        if self.arrivals is None:
-            files = files.withColumn("arrival", F.lit(batch_id).cast("long"))
-        else:
-            files = files.join(self.arrivals, "file_name").withColumn("arrival", arrival_batch(F.col("arrived_at")))
+        files = self.log.discovered(files)
+        self.log.write(files, batch_id)
+        arrival = F.lit(batch_id).cast("long") if self.log.arrivals is None else arrival_batch(F.col("arrived_at"))
+        files = files.withColumn("arrival", arrival)
         lines = numbered_lines(files, "value", ("file_path", "modified_at", "arrival"))
         parsed = with_parsed(lines, "line").persist()
         try:
@@ -104,20 +141,46 @@ class WeatherFileBatch:
             parsed.unpersist()
 
 
+def _watch(spark: SparkSession, landing_dir: str, step: Callable[[DataFrame, int], None], checkpoint_dir: str, poll: str,
+           available_now: bool) -> StreamingQuery:
+    files = text_files_stream(spark, landing_dir, glob="weather-input-*.txt", whole_files=True)
+    writer = files.writeStream.foreachBatch(step).option("checkpointLocation", os.path.join(checkpoint_dir, "source"))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=poll)
+    return writer.start()
+
+
+def start_file_watch(spark: SparkSession, landing_dir: str, log_dir: str, checkpoint_dir: str, poll: str = "1 second",
+                     available_now: bool = False, arrivals: DataFrame | None = None) -> StreamingQuery:
+    """Watch a folder for weather files and do nothing but log them, each path once."""
+    log = FileLog(spark, landing_dir, log_dir, start_run(spark, os.path.join(checkpoint_dir, "runs")), arrivals)
+    return _watch(spark, landing_dir, lambda files, batch_id: log.write(log.discovered(files), batch_id), checkpoint_dir, poll, available_now)
+
+
 def start_weather_file_job(spark: SparkSession, landing_dir: str, output_dir: str, quarantine_dir: str,
                            checkpoint_dir: str, poll: str = "1 second", available_now: bool = False,
                            arrivals: DataFrame | None = None) -> tuple[StreamingQuery, WeatherFileBatch]:
-    step = WeatherFileBatch(spark, output_dir, quarantine_dir, os.path.join(checkpoint_dir, "panes"), arrivals=arrivals)
-    files = text_files_stream(spark, landing_dir, glob="weather-input-*.txt", whole_files=True)
-    writer = (files.writeStream.foreachBatch(step)
-              .option("checkpointLocation", os.path.join(checkpoint_dir, "source")))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=poll)
-    return writer.start(), step
+    """Start the job; it resumes from ``checkpoint_dir``, where it also keeps its log of files in ``files``."""
+    run = start_run(spark, os.path.join(checkpoint_dir, "runs"))
+    log = FileLog(spark, landing_dir, os.path.join(checkpoint_dir, "files"), run, arrivals)
+    step = WeatherFileBatch(spark, log, output_dir, quarantine_dir, os.path.join(checkpoint_dir, "panes"))
+    return _watch(spark, landing_dir, step, checkpoint_dir, poll, available_now), step
 
 
-def run_weather_file_job(spark: SparkSession, landing_dir: str, output_dir: str, quarantine_dir: str,
-                         checkpoint_dir: str, wait_seconds: float = 30.0) -> None:
-    """Watch ``landing_dir`` every second for ``wait_seconds``, then stop."""
-    query, _ = start_weather_file_job(spark, landing_dir, output_dir, quarantine_dir, checkpoint_dir)
+def run_for(query: StreamingQuery, wait_seconds: float) -> None:
+    """Let a stream run for so long, then stop it behind the micro-batch it is at.
+
+    A micro-batch cut short would be repeated by the next run; waiting for its end saves that work."""
     query.awaitTermination(wait_seconds)
+    while query.isActive and query.status["isTriggerActive"]:
+        time.sleep(0.02)
     query.stop()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def run_weather_file_job(spark: SparkSession, landing_dir: str, output_dir: str, quarantine_dir: str,
+                         checkpoint_dir: str, wait_seconds: float = 30.0, arrivals: DataFrame | None = None) -> WeatherFileBatch:
+    """Watch ``landing_dir`` every second for ``wait_seconds``, then stop. The next run goes on from there."""
+    query, step = start_weather_file_job(spark, landing_dir, output_dir, quarantine_dir, checkpoint_dir, arrivals=arrivals)
+    run_for(query, wait_seconds)
+    return step

@@ -95,6 +95,24 @@ def test_arrival_second_spread_over_files(spark, mode):
     assert rows_of(weather.run_until_input_ends(spark, landing, sink, ckpt, mode), cols) == before
 
 
+@pytest.mark.parametrize("stop", [6, 12, 18])
+def test_each_pane_is_written_by_one_run(spark, stop):
+    """The stop may cut an arrival second; the second is then counted whole in the second run."""
+    work = tempfile.mkdtemp(prefix="runs-")
+    landing, sink, ckpt = f"{work}/landing", f"{work}/sink", f"{work}/ckpt"
+    land(spark, readings_df(spark, ROWS[:stop]), landing, "r0.parquet", 1_700_000_000)
+    query, _ = weather.start_weather_stream(spark, landing, sink, ckpt)
+    query.processAllAvailable()
+    query.stop()
+    land(spark, readings_df(spark, ROWS[stop:], stop), landing, "r1.parquet", 1_700_000_001)
+    weather.run_until_input_ends(spark, landing, sink, ckpt)
+    rows = weather.read_sink(spark, sink, with_run=True).collect()
+    assert Counter(tuple(r[c] for c in PANE_COLS) for r in rows) == rows_of(panes.pane_history(readings_df(spark, ROWS)), PANE_COLS)
+    seen = max(event for place, t, event, _ in ROWS[:stop] if event is not None)
+    assert all(r.run == 2 for r in rows if r.window_end.replace(tzinfo=timezone.utc) > at(seen))
+    assert {r.run for r in rows} == ({2} if stop == 6 else {1, 2})
+
+
 def test_empty_folder_gives_no_rows(spark):
     work = tempfile.mkdtemp(prefix="empty-")
     os.makedirs(f"{work}/landing")

@@ -4,6 +4,9 @@ import os
 import tempfile
 from collections import Counter
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from streamlens.plans import jobs
 from streamlens.streaming import weather_files
 
@@ -66,3 +69,59 @@ def test_folder_watch_job(spark):
                            (10, 0, "on_time", "London,1,8"), (10, 0, "on_time", "Oslo,2,-3")])
     bad = spark.read.parquet(quarantine).collect()
     assert [(r.line_no, r.reason) for r in bad] == [(3, "not_integer")]
+
+
+def lines_and_runs(spark, ckpt):
+    return {(r.file_path, r.lines, r.run) for r in weather_files.read_file_log(spark, f"{ckpt}/files").collect()}
+
+
+def test_timed_runs_read_each_file_once(spark):
+    folder, work = landing(), tempfile.mkdtemp(prefix="timed-")
+    os.makedirs(f"{folder}/north")
+    args = folder, f"{work}/out", f"{work}/quarantine", f"{work}/ckpt"
+    weather_files.run_weather_file_job(spark, *args, wait_seconds=8)
+    assert lines_and_runs(spark, f"{work}/ckpt") == {("weather-input-1.txt", 4, 1), ("weather-input-2.txt", 3, 1)}
+    # A path that was read arrives again; another file has the same name in another folder.
+    write(folder, "weather-input-1.txt", ["London,99"], T0 + 40)
+    write(f"{folder}/north", "weather-input-1.txt", ["Oslo,7"], T0 + 13)
+    step = weather_files.run_weather_file_job(spark, *args, wait_seconds=8)
+    step.processor.finish()
+    assert lines_and_runs(spark, f"{work}/ckpt") == {
+        ("weather-input-1.txt", 4, 1), ("weather-input-2.txt", 3, 1), ("north/weather-input-1.txt", 1, 2)}
+    panes = Counter((r.window_start.second, r.pane_index, r.line) for r in weather_files.read_pane_files(spark, f"{work}/out").collect())
+    assert panes == Counter([(0, 0, "London,2,16"), (0, 0, "Berlin,1,25"), (10, 0, "London,1,8"), (10, 0, "Oslo,3,0")])
+
+
+def test_replayed_files_of_equal_names_and_unknown_ones(spark):
+    folder, work = landing(), tempfile.mkdtemp(prefix="replay-")
+    os.makedirs(f"{folder}/north")
+    write(f"{folder}/north", "weather-input-1.txt", ["Oslo,7"], T0 + 3)
+    times = {"weather-input-1.txt": 2, "north/weather-input-1.txt": 3, "weather-input-2.txt": 14}
+    arrivals = spark.createDataFrame([(name, T0 + s) for name, s in times.items()], "file_path string, s long").selectExpr(
+        "file_path", "timestamp_seconds(s) AS arrived_at")
+
+    def replay(name, arrivals):
+        query, step = weather_files.start_weather_file_job(spark, folder, f"{work}/{name}/out", f"{work}/{name}/bad", f"{work}/{name}/ckpt",
+                                                           available_now=True, arrivals=arrivals)
+        query.awaitTermination()
+        step.processor.finish()
+        return sorted(r.line for r in weather_files.read_pane_files(spark, f"{work}/{name}/out").collect())
+
+    assert replay("known", arrivals) == ["Berlin,1,25", "London,1,8", "London,2,16", "Oslo,1,7", "Oslo,2,-3"]
+    with pytest.raises(StreamingQueryException, match="no arrival time is known for north/weather-input-1.txt"):
+        replay("unknown", arrivals.where("file_path not like 'north%'"))
+
+
+def test_watch_lists_files_across_restarts(spark):
+    folder, work = landing(), tempfile.mkdtemp(prefix="log-")
+
+    def watch():
+        weather_files.start_file_watch(spark, folder, f"{work}/log", f"{work}/ckpt", available_now=True).awaitTermination()
+        return {(r.file_path, r.modified_at.timestamp() - T0, r.lines) for r in weather_files.read_file_log(spark, f"{work}/log").collect()}
+
+    assert weather_files.read_file_log(spark, f"{work}/log").count() == 0
+    first = {("weather-input-1.txt", 1, 4), ("weather-input-2.txt", 12, 3)}
+    assert watch() == first
+    write(folder, "weather-input-1.txt", ["again"], T0 + 50)
+    write(folder, "weather-input-7.txt", [""], T0 + 51)
+    assert watch() == first | {("weather-input-7.txt", 51, 1)}
