@@ -37,30 +37,20 @@ def prepare_arrivals(df: DataFrame, key: str = "location", value: str = "tempera
                        window_start(F.col(time_col), size).alias("window_start"))
 
 
-def labelled_partials(arrivals: DataFrame, size: timedelta = WINDOW,
-                      lateness: timedelta = LATENESS) -> DataFrame:
-    """One partial per (location, window, batch), labelled on time, late or dropped."""
-    return (label_rows(arrivals, size, lateness).groupBy("location", "window_start", "batch", "status")
-            .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("temperature").cast("long")).alias("s")))
-
-
-def panes_from_partials(labelled: DataFrame, size: timedelta = WINDOW) -> DataFrame:
-    """Assemble panes from labelled partials (columns location, window_start,
-    batch, n, s, status)."""
-    kept = labelled.where(F.col("status") != DROPPED)
-    on_time = (kept.where(F.col("status") == ON_TIME)
-               .groupBy("location", "window_start")
-               .agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
-               .withColumn("batch", F.lit(None).cast("long")))
-    late = kept.where(F.col("status") == LATE).select("location", "window_start", "batch", "n", "s")
-    steps = on_time.unionByName(late)
-    # The on-time pane (batch null) sorts first; late panes follow in batch order.
-    order = Window.partitionBy("location", "window_start").orderBy(F.col("batch").asc_nulls_first())
+def pane_history(df: DataFrame, size: timedelta = WINDOW, lateness: timedelta = LATENESS,
+                 arrival_col: str = "arrival_time", time_col: str = "event_time") -> DataFrame:
+    """Every pane a streaming run over ``df`` in arrival order emits, computed in batch."""
+    arrivals = label_rows(prepare_arrivals(df, time_col=time_col, arrival_col=arrival_col, size=size), size, lateness)
+    # One step per pane: all on-time rows together (null), then each batch with late ones.
+    step = F.when(F.col("status") == LATE, F.col("batch"))
+    steps = (arrivals.where(F.col("status") != DROPPED).groupBy("location", "window_start", step.alias("step"))
+             .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("temperature").cast("long")).alias("s")))
+    order = Window.partitionBy("location", "window_start").orderBy(F.col("step").asc_nulls_first())
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     panes = steps.select(
         "location", "window_start",
         (F.row_number().over(order) - 1).cast("int").alias("pane_index"),
-        F.when(F.col("batch").isNull(), F.lit(ON_TIME)).otherwise(F.lit(LATE)).alias("timing"),
+        F.when(F.col("step").isNull(), F.lit(ON_TIME)).otherwise(F.lit(LATE)).alias("timing"),
         F.sum("n").over(running).alias("count"),
         F.sum("s").over(running).alias("_sum"))
     return panes.select("location", "window_start", window_end(F.col("window_start"), size).alias("window_end"),
@@ -68,13 +58,6 @@ def panes_from_partials(labelled: DataFrame, size: timedelta = WINDOW) -> DataFr
                         truncating_mean(F.col("_sum"), F.col("count")).alias("average_temperature"))
 
 
-def pane_history(df: DataFrame, size: timedelta = WINDOW, lateness: timedelta = LATENESS,
-                 arrival_col: str = "arrival_time", time_col: str = "event_time") -> DataFrame:
-    """Every pane a streaming run over ``df`` in arrival order emits, computed in batch."""
-    arrivals = prepare_arrivals(df, time_col=time_col, arrival_col=arrival_col, size=size)
-    return panes_from_partials(labelled_partials(arrivals, size, lateness), size)
-
-
 def pane_revisions(panes: DataFrame) -> DataFrame:
     """Windows with at least one late pane: on-time result, final result and the number of late panes."""
     is_on = F.col("timing") == ON_TIME

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.functions.windows import window_start
 from streamlens.operators import lateness, measurements, panes, statistics
 from streamlens.operators.files import first_arrivals, lines_of
 from streamlens.operators.udfs import CountAndTruncatedMean, combine_per_key
-from streamlens.session import scratch_dir
+from streamlens.session import scratch_dir, written_table
 from streamlens.sources.tables import read_table
 
 WINDOW = timedelta(seconds=10)
@@ -83,26 +83,21 @@ def dropped_readings(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("reading_id", "location", "temperature", "event_time", "arrival_time", "watermark"))
 
 
-def _status_counts(labelled: DataFrame, key: str) -> DataFrame:
-    def n(status):
-        return F.sum(F.when(F.col("status") == status, F.col("n")).otherwise(F.lit(0))).cast("long")
-    return labelled.groupBy(key).agg(n(lateness.ON_TIME).alias("on_time"), n(lateness.LATE).alias("late"),
-                                     n(lateness.DROPPED).alias("dropped"))
+def _status_counts(labelled: DataFrame, key: Column) -> DataFrame:
+    def n(status: str) -> Column:
+        return F.count_if(F.col("status") == status).alias(status)
+    return labelled.groupBy(key).agg(n(lateness.ON_TIME), n(lateness.LATE), n(lateness.DROPPED))
 
 
 def lateness_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per location: readings on time, late but accepted, and too late."""
-    arrivals = panes.prepare_arrivals(_readings(spark, data_dir), size=WINDOW)
-    labelled = panes.labelled_partials(arrivals, WINDOW, LATENESS)
-    return _status_counts(labelled, "location")
+    return _status_counts(_labelled_readings(spark, data_dir), F.col("location"))
 
 
 def lateness_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per arrival minute: readings on time, late but accepted, and too late."""
-    arrivals = panes.prepare_arrivals(_readings(spark, data_dir), size=WINDOW)
-    labelled = panes.labelled_partials(arrivals, WINDOW, LATENESS)
     minute = F.timestamp_seconds(F.col("batch") - F.pmod(F.col("batch"), F.lit(60)))
-    return _status_counts(labelled.withColumn("minute_start", minute), "minute_start")
+    return _status_counts(_labelled_readings(spark, data_dir), minute.alias("minute_start"))
 
 
 def pane_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,13 +145,15 @@ def watched_weather_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _watched_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parsed lines of the files a folder watch reads, with event time and batch."""
+    """Parsed lines of the files a folder watch reads, with event time and arrival.
+
+    They are written out, so that neither the watermarks nor the labels parse them again."""
     lines = _weather_lines(spark, data_dir)
     read = lines_of(lines, first_arrivals(lines))
     good = measurements.split_parsed(measurements.with_parsed(read), True,
                                      ("line_id", "file_path", "location", "temperature", "modified_at", "arrived_at"))
-    return good.select("line_id", "file_path", "location", "temperature",
-                       F.col("modified_at").alias("event_time"), F.col("arrived_at").alias("arrival_time"))
+    return written_table(good.select("line_id", "file_path", "location", "temperature",
+                                     F.col("modified_at").alias("event_time"), F.col("arrived_at").alias("arrival_time")), "watched-lines")
 
 
 def file_line_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
