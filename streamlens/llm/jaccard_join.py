@@ -42,15 +42,18 @@ PERCENT = 75
 EXTRA = 5
 
 # Counters of the frequency table. More of them tell frequent tokens of larger
-# corpora apart; the table has a byte for each in every task.
-COUNTER_BITS = 24
+# corpora apart; counting takes four bytes for each in every task.
+COUNTER_BITS = 23
 _SLICES = 64
 
 # Leading tokens that one task collates, and set elements in one group.
-BUCKET_TOKENS = 2_000_000
+BUCKET_TOKENS = 1_000_000
 GROUP_TOKENS = 1 << 17
-# Texts compared with one group by one task.
-GROUP_QUERIES = 4096
+# Set elements of the texts that one task compares with a group.
+QUERY_TOKENS = 1 << 20
+
+# Texts unpacked at once.
+UNPACKED_TEXTS = 256
 
 
 def _frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
@@ -165,7 +168,8 @@ def _pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _packed_sets(packed: pa.Array) -> Iterator[np.ndarray]:
     unpack = zstandard.ZstdDecompressor().decompress
-    return shingle_sets(pa.array(map(unpack, packed.to_pylist()), pa.large_binary()))
+    for at in range(0, len(packed), UNPACKED_TEXTS):
+        yield from shingle_sets(pa.array(map(unpack, packed.slice(at, UNPACKED_TEXTS).to_pylist()), pa.large_binary()))
 
 
 def _compared_texts(docs: DataFrame, nearest: DataFrame) -> DataFrame:
@@ -270,7 +274,7 @@ def similar_texts(docs: DataFrame) -> DataFrame:
                            .join(placed.select("id", "label", "size"), "id")
                            .where(F.col("overlap") >= _least_overlap(F.col("size"))), "group-visits")
 
-    split = visits.groupBy("other").agg(F.ceil(F.count("*") / GROUP_QUERIES).alias("splits"))
+    split = visits.groupBy("other").agg(F.ceil(F.sum("size") / QUERY_TOKENS).alias("splits"))
     queries = visits.join(split, "other").select(
         "id", "label", "other", F.pmod(F.xxhash64("id"), F.col("splits")).alias("part"), F.lit(False).alias("member"))
     members = placed.join(split, F.col("group") == F.col("other")).select(

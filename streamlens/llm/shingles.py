@@ -17,7 +17,7 @@ from streamlens.llm.text_arrays import text_slices
 WORDS = 5
 
 # Text hashed at once; the arrays that this takes are some 40 times as large.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 18
 
 _random = np.random.default_rng(20240506)
 _BYTE = _random.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
