@@ -109,7 +109,8 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, max_repeats: int = MAX_REPEATS
     once_more = (prefix < F.col("prefix")) | ((prefix == F.col("prefix")) & (F.col("missing") * 2 >= F.col("size")))
     return (sized.alias("d").join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")))
             .select("doc_id", "size", "source_size", "target",
-                    (F.col("whole") + F.coalesce(once_more, F.lit(False)).cast("int")).cast("int").alias("repeats")))
+                    F.least(F.col("whole") + F.coalesce(once_more, F.lit(False)).cast("int"), F.lit(max_repeats))
+                    .cast("int").alias("repeats")))
 
 
 def mixed_corpus(docs: DataFrame, weights=WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:

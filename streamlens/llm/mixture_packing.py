@@ -26,7 +26,7 @@ from streamlens.session import written_table
 SEQUENCE_LENGTH = 4096
 
 # Tokens that one task packs.
-PARTITION_TOKENS = 1 << 22
+PARTITION_TOKENS = 1 << 20
 
 # Documents are cut into no shorter pieces than this, but at the end of a sequence.
 LEAST_PIECE = 256

@@ -28,8 +28,8 @@ SEQUENCE_LENGTH = 2048
 # a packing of everything would.
 GROUP_PIECES = 50_000
 
-# Rounds over the underfull sequences in which the local search may find nothing.
-PATIENCE = 2
+# How many of the emptiest sequences the local search tries to empty before it gives up.
+PATIENCE = 100
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, length: int = SEQUENCE_LENGTH) -> DataFrame:
@@ -134,16 +134,17 @@ def pack_lengths(lengths: np.ndarray, capacity: int) -> list[list[int]]:
     fills = [int(lengths[b].sum()) for b in bins]
     done = [b for b, fill in zip(bins, fills) if fill == capacity]
     open_ = [_Sequence([(int(lengths[i]), i) for i in b]) for b, fill in zip(bins, fills) if fill < capacity]
-    idle = 0
-    while len(open_) > 1 and idle < PATIENCE and sum(s.fill for s in open_) <= capacity * (len(open_) - 1):
+    stuck = 0
+    while stuck < min(PATIENCE, len(open_) - 1) and sum(s.fill for s in open_) <= capacity * (len(open_) - 1):
         open_.sort(key=lambda s: s.fill)
-        poor, changed = open_[0], False
-        for full in reversed(open_[1:]):
+        poor, changed = open_[stuck], False
+        for full in reversed(open_[stuck + 1:]):
             while poor.pieces and full.fill < capacity and _step(full, poor, capacity):
                 changed = True
             if not poor.pieces:
                 break
-        idle = 0 if changed else idle + 1
+        # What one sequence has gained or lost may free those that were stuck before.
+        stuck = 0 if changed else stuck + 1
         done += [[i for _, i in s.pieces] for s in open_ if s.fill == capacity]
         open_ = [s for s in open_ if 0 < s.fill < capacity]
     return done + [[i for _, i in s.pieces] for s in open_ if s.pieces]
@@ -153,8 +154,10 @@ def pack_pieces(pieces: DataFrame, length: int = SEQUENCE_LENGTH, group_pieces:
     """Add ``sequence_id, offset`` to ``pieces`` (with ``doc_id, piece, length`` and any other columns).
 
     Sequences have arbitrary numbers; offsets leave no gap from 0. No piece may
-    be longer than ``length``. An empty table gives no rows.
+    be longer than ``length``. Columns of these names that exist already are
+    replaced. An empty table gives no rows.
     """
+    pieces = pieces.drop("sequence_id", "offset", "pack_group")
     whole = F.col("length") == length
     short = pieces.where(~whole)
     groups = max(1, -(-short.count() // group_pieces))

@@ -110,8 +110,8 @@ class AttentionModel:
 def train_quality(docs: DataFrame, labels: DataFrame) -> AttentionModel:
     """Fit a model on ``labels`` (``doc_id, quality`` of 0 or 1) and the texts of ``docs``.
 
-    Other labels, and null ones, are left out. Without any label the model is
-    untrained and its scores mean nothing.
+    Other labels, and null ones, are left out. Without any label the model knows
+    nothing and scores every text 0.5, so that a filter at 0.5 keeps them all.
     """
     chosen = (labels.where("quality in (0, 1) and doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id", "quality")
               .limit(TRAIN_DOCS).select("doc_id", "quality"))
@@ -133,6 +133,7 @@ def train_quality(docs: DataFrame, labels: DataFrame) -> AttentionModel:
             .mapInArrow(encode, "doc_id bigint, quality double, features binary").toPandas().sort_values(["doc_id", "features"]))
     model = AttentionModel()
     if rows.empty:
+        model.weights["score"][:] = 0
         return model
     bags = [np.frombuffer(part, "<f4").reshape(-1, KINDS ** 2) for part in rows["features"]]
     return model.fit(np.concatenate(bags), np.array([len(bag) for bag in bags]), rows["quality"].to_numpy())

@@ -107,8 +107,9 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     The tables hold no labelled findings, so the forest learns from those
     that a rule can label for certain.
     """
-    findings = written_table(secret_scan.find_candidates(read_table(spark, data_dir, "documents"), path="source"), "findings")
-    model = secret_scan.train_forest(secret_scan.certain_labels(findings))
+    docs = read_table(spark, data_dir, "documents")
+    findings = written_table(secret_scan.find_candidates(docs, path="source"), "findings")
+    model = secret_scan.train_forest(secret_scan.certain_labels(findings), secret_scan.common_words(F.col("text"), docs=docs))
     return secret_scan.judge(findings, model).select(
         "doc_id", "place", "part", F.length("candidate").alias("length"), F.sha2("candidate", 256).alias("candidate_sha256"),
         "score", "is_secret")

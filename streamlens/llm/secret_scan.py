@@ -44,7 +44,7 @@ ACCESS_KEY_ID = r"^A[KS]IA[0-9A-Z]{16}$"
 # The forest is fitted on at most this many labelled findings of each class; all are judged.
 TRAIN_FINDINGS = 20_000
 TREES, DEPTH = 20, 6
-# The dictionary: the commonest words beside findings.
+# The dictionary: the commonest words.
 DICTIONARY_WORDS = 1000
 
 FEATURES = ["length", "digits", "capitals", "transitions", "covered", "path_kind", "named", "word_before", "word_after"]
@@ -91,9 +91,9 @@ def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
         "doc_id", "place", "part", "path", "before", "after", "found.candidate", "found.assigned")
 
 
-def _dictionary(findings: DataFrame) -> list[str]:
-    words = findings.select(F.explode(F.regexp_extract_all(F.lower(F.concat_ws(" ", "before", "after")),
-                                                           F.lit("([a-z]{2,})"))).alias("word"))
+def common_words(*texts: Column, docs: DataFrame) -> list[str]:
+    """The commonest words of ``texts`` over all rows of ``docs``."""
+    words = docs.select(F.explode(F.regexp_extract_all(F.lower(F.concat_ws(" ", *texts)), F.lit("([a-z]{2,})"))).alias("word"))
     rows = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS).collect()
     return [row["word"] for row in rows] or [""]
 
@@ -140,16 +140,19 @@ class Forest:
         self.dictionary, self.model = dictionary, model
 
 
-def train_forest(labelled: DataFrame, seed: int = 7) -> Forest:
+def train_forest(labelled: DataFrame, dictionary: list[str] | None = None, seed: int = 7) -> Forest:
     """Fit a random forest on labelled findings (``label`` 0 or 1).
 
+    ``dictionary`` are the corpus's ``common_words``; by default those beside the findings.
+
     Each class has its own sample, and the rarer one's findings are repeated until
     both weigh about the same, so that a few secrets among many numbers count.
     """
     samples = [labelled.where(F.col("label") == label).orderBy(F.xxhash64("doc_id", "place", "part"), "candidate")
                .limit(TRAIN_FINDINGS) for label in (0, 1)]
     sample = written_table(samples[0].unionByName(samples[1]), "labelled-findings")
-    dictionary = _dictionary(sample)
+    if dictionary is None:
+        dictionary = common_words(F.col("before"), F.col("after"), docs=labelled)
     sizes = {row["label"]: row["count"] for row in sample.groupBy("label").count().collect()}
     if len(sizes) < 2:
         return Forest(dictionary, None)

@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +61,12 @@ def test_mix_reaches_targets(spark, docs):
     assert mixing.mix_sources(empty(spark)).count() == 0
 
 
+def test_empty_documents_are_taken_no_more_often_than_others(spark):
+    """The weights ask for far more of the small source than three times its words."""
+    rows = [(i, "one two" if i % 2 else "", "a") for i in range(40)] + [(i, "word " * 500, "b") for i in range(100, 120)]
+    assert max(r.repeats for r in mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()) == 3
+
+
 def test_token_files_round_trip(spark, docs, tmp_path):
     path = tokenizer("word_bpe_49k.json")
     plain = Tokenizer.from_file(path)
@@ -132,6 +139,27 @@ def test_packing_fills_sequences(spark, docs):
     sizes = np.random.default_rng(5).integers(1, 60, 2000)
     bins = packing.pack_lengths(sizes, 64)
     assert sorted(i for b in bins for i in b) == list(range(2000)) and len(bins) <= 1.02 * -(-sizes.sum() // 64)
+    # Two sequences suffice, but only if the two fuller ones exchange pieces first.
+    assert len(packing.pack_lengths(np.array([5, 4, 4, 3, 2, 2]), 10)) == 2
+
+
+def test_packed_digest_describes_each_piece(spark, docs):
+    path = tokenizer("byte_bpe_50k.json")
+    plain, pieces = Tokenizer.from_file(path), {}
+    for row in packing.packed_digest(docs.withColumn("sequence_id", F.lit(1)), path, 0, length=64).collect():
+        pieces.setdefault(row.doc_id, {})[row.piece] = row
+    for row in docs.collect():
+        ids, at = [*plain.encode(row.text or "", add_special_tokens=False).ids, 0], 0
+        for number, piece in sorted(pieces[row.doc_id].items()):
+            part = np.array(ids[at:at + piece.length], "<u4").tobytes()
+            assert (piece.start, piece.ids_crc32) == (at, zlib.crc32(part)) and (number == 0 or piece.length == 64)
+            at += piece.length
+        assert at == len(ids)
+
+
+def test_packing_replaces_earlier_sequences(spark):
+    rows = spark.createDataFrame([(1, 0, 5, 77), (2, 0, 5, 77)], "doc_id long, piece int, length long, sequence_id long")
+    assert len({r.sequence_id for r in packing.pack_pieces(rows, 10).collect()} - {77}) == 1
 
 
 def test_secrets_are_masked_and_numbers_stay(spark):
@@ -222,6 +250,16 @@ def test_quality_on_held_out_documents(spark):
     assert all(0 <= r.score <= 1 for r in scored) and len(scored) == 122
 
 
+def test_without_labels_no_text_is_rejected(spark, docs):
+    model = quality.train_quality(docs, spark.createDataFrame([], "doc_id long, quality int"))
+    assert {r.score for r in quality.score_quality(docs, model).collect()} == {0.5}
+
+
+def test_common_words_count_all_texts(spark, docs):
+    frame = spark.createDataFrame([("The mill, the Mill",), (None,), ("the river",)], "text string")
+    assert secret_scan.common_words(F.col("text"), docs=frame) == ["the", "mill", "river"]
+
+
 def test_similar_texts_equal_brute_force(spark, docs):
     draw = random.Random(9)
     rows = [(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()]
