@@ -17,33 +17,37 @@ from streamlens.sources.tables import read_table
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the quality model rejects."""
+    """Drop documents that the quality model rejects; without labels, none.
+
+    Null and empty texts are scored like others, repeated rows each."""
     labelled = read_table(spark, data_dir, "documents")
     model = quality.train_quality(labelled, read_table(spark, data_dir, "labels"))
     return quality.score_quality(docs, model).where("score >= 0.5").drop("score")
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each class of near copies, the one with the smallest id."""
+    """Keep one document of each class of near copies, the one with the smallest id.
+
+    Texts without words have no copies, so null and empty ones all stay, as do rows that repeat an id."""
     classes = jaccard_join.similar_texts(docs)
     kept = written_table(classes.where("doc_id = component_id or doc_id is null").select("doc_id").distinct(), "kept-documents")
     return docs.alias("d").join(kept.alias("k"), F.col("d.doc_id").eqNullSafe(F.col("k.doc_id")), "left_semi")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace leaked secrets in the texts."""
+    """Replace leaked secrets in the texts; no document goes, and null and empty texts stay as they are."""
     findings = written_table(secret_scan.find_candidates(docs, path="source"), "findings")
-    forest = secret_scan.train_forest(secret_scan.certain_labels(findings))
+    forest = secret_scan.train_forest(secret_scan.certain_labels(findings), secret_scan.common_words(F.col("text"), docs=docs))
     return secret_scan.mask_secrets(docs, secret_scan.judge(findings, forest))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take each source to its target weight; documents may repeat."""
+    """Take each source to its target weight; documents may repeat. A null source counts as one source."""
     return mixing.mixed_corpus(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack the documents into training sequences."""
+    """Pack the documents into training sequences; null and empty texts are an end-of-text token."""
     return packing.packed_digest(docs, tokenizer_file("byte_bpe_50k.json"), end_id=0)
 
 
