@@ -7,7 +7,7 @@ Only names matching ``weather-input-*.txt`` are read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.operators.measurements import is_weather_file
@@ -35,3 +35,21 @@ def lines_of(lines: DataFrame, arrivals: DataFrame, path_col: str = "file_path",
              arrived_col: str = "arrived_at") -> DataFrame:
     """The lines of the chosen arrivals (a semi join on path and arrival time)."""
     return lines.join(arrivals.select(path_col, arrived_col), [path_col, arrived_col], "left_semi")
+
+
+def copied_files(lines: DataFrame) -> DataFrame:
+    """``file_path, original_path, arrived_at, lines``: files that hold the lines of an earlier one.
+
+    ``lines`` are all lines (``file_path, line_no, line, arrived_at``) of files that arrived once. The original of
+    equal files is the first to arrive, then the one whose path comes first. Contents are compared
+    by two sums of 64-bit hashes, so that no task holds a whole file.
+    """
+    def digest(*columns: str) -> Column:
+        return F.sum(F.xxhash64(*columns).cast("decimal(20,0)"))
+
+    files = lines.groupBy("file_path", "arrived_at").agg(
+        F.count("*").alias("lines"), digest("line_no", "line").alias("a"), digest("line", "line_no").alias("b"))
+    same = ["lines", "a", "b"]
+    originals = files.groupBy(*same).agg(F.min(F.struct("arrived_at", "file_path")).alias("original"))
+    return (files.join(originals, same).where(F.col("file_path") != F.col("original.file_path"))
+            .select("file_path", F.col("original.file_path").alias("original_path"), "arrived_at", "lines"))

@@ -86,3 +86,29 @@ def label_rows(rows: DataFrame, size: timedelta, lateness: timedelta = LATENESS,
     marks = written_table(batch_watermarks(rows, batch_col, time_col), "watermarks")
     joined = rows.join(marks, batch_col, "left")
     return joined.withColumn("status", status_of(F.col(start_col), F.col("watermark"), size, lateness))
+
+
+def compare_lateness(labelled: DataFrame, options: Sequence[int], size: timedelta) -> DataFrame:
+    """What each allowed lateness (whole seconds) would cost, from rows with ``watermark``:
+    ``lateness_seconds, late, dropped, incomplete_results, late_panes``.
+
+    How far the watermark is past a window's end says which options still accept a row, so the rows are read
+    once for all options. Options given twice count once; without late rows all numbers are 0.
+    """
+    past = F.unix_micros("watermark") - F.unix_micros("window_start") - F.lit(to_micros(size))
+    behind = (labelled.where(past >= 0).groupBy("location", "window_start", "batch")
+              .agg(F.count("*").alias("n"), F.first(past).alias("past")))
+    options = sorted(set(options))
+
+    def late(seconds: int) -> Column:
+        return F.col("past") < F.lit(seconds * 1_000_000)
+
+    results = behind.groupBy("location", "window_start").agg(*[column for o in options for column in (
+        F.sum(F.when(late(o), F.col("n")).otherwise(0)).alias(f"late_{o}"),
+        F.sum(F.when(~late(o), F.col("n")).otherwise(0)).alias(f"dropped_{o}"), F.count_if(late(o)).alias(f"panes_{o}"))])
+    total = results.agg(*[column for o in options for column in (
+        F.sum(f"late_{o}").alias(f"late_{o}"), F.sum(f"dropped_{o}").alias(f"dropped_{o}"),
+        F.count_if(F.col(f"dropped_{o}") > 0).alias(f"incomplete_{o}"), F.sum(f"panes_{o}").alias(f"panes_{o}"))])
+    return total.select(F.inline(F.array(*[F.struct(
+        F.lit(o).cast("long").alias("lateness_seconds"), *[F.coalesce(f"{column}_{o}", F.lit(0).cast("long")).alias(name) for column, name in (
+            ("late", "late"), ("dropped", "dropped"), ("incomplete", "incomplete_results"), ("panes", "late_panes"))]) for o in options])))

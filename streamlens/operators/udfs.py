@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import groupby
 from typing import Any
 
 import pandas as pd
@@ -17,6 +19,9 @@ from pyspark.sql import types as T
 
 ColumnFn = Callable[[Column], Column]
 
+# Accumulators or results that a task of ``combine_per_key`` holds at most, besides those of one input batch.
+HELD_KEYS = 100_000
+
 
 @dataclass(frozen=True)
 class PythonFn:
@@ -126,10 +131,10 @@ def combine_per_key(df: DataFrame, combiner: Combiner, key: str = "location",
                     value: str = "temperature") -> DataFrame:
     """Run ``combiner`` per ``key`` over non-null values.
 
-    Each input partition folds its rows into one accumulator per key
-    (``mapInPandas``), so only accumulators are shuffled; ``applyInPandas``
-    then merges the at most one-per-partition accumulators of each key and
-    extracts the result. A hot key costs one accumulator per partition.
+    Each input partition folds its rows into one accumulator per key, so only
+    accumulators are shuffled; whenever it holds ``HELD_KEYS`` of them it passes them on
+    and starts anew. The accumulators of a key then follow each other in sorted order and are merged
+    one by one. Neither many keys nor a hot key takes more memory.
     """
     rows = df.where(F.col(key).isNotNull() & F.col(value).isNotNull()).select(key, value)
     key_type = rows.schema[key].dataType.simpleString()
@@ -143,15 +148,26 @@ def combine_per_key(df: DataFrame, combiner: Combiner, key: str = "location",
         for pdf in batches:
             for k, values in pdf.groupby(key, sort=False)[value]:
                 accs[k] = combiner.add_values(accs.get(k, combiner.create()), values)
+            if len(accs) >= HELD_KEYS:
+                yield partials_of(accs)
+                accs = {}
         if accs:
-            out = pd.DataFrame([(k, *acc) for k, acc in accs.items()], columns=[key, *acc_fields])
-            yield out
-
-    def merge_extract(pdf: pd.DataFrame) -> pd.DataFrame:
-        acc = combiner.create()
-        for row in pdf[acc_fields].itertuples(index=False, name=None):
-            acc = combiner.merge(acc, row)
-        return pd.DataFrame([(pdf[key].iloc[0], *combiner.extract(acc))], columns=[key, *out_fields])
+            yield partials_of(accs)
+
+    def partials_of(accs: dict[Any, tuple]) -> pd.DataFrame:
+        return pd.DataFrame([(k, *acc) for k, acc in accs.items()], columns=[key, *acc_fields])
+
+    def merge_sorted(batches: Iterator[pd.DataFrame]) -> Iterable[pd.DataFrame]:
+        rows_ = (row for pdf in batches for row in pdf.itertuples(index=False, name=None))
+        done = []
+        for k, parts in groupby(rows_, key=lambda row: row[0]):
+            done.append((k, *combiner.extract(reduce(combiner.merge, (part[1:] for part in parts), combiner.create()))))
+            if len(done) >= HELD_KEYS:
+                yield pd.DataFrame(done, columns=[key, *out_fields])
+                done = []
+        if done:
+            yield pd.DataFrame(done, columns=[key, *out_fields])
 
     partials = rows.mapInPandas(fold, partial_schema)
-    return partials.groupBy(key).applyInPandas(merge_extract, f"{key} {key_type}, {combiner.output_schema}")
+    return (partials.repartition(key).sortWithinPartitions(key)
+            .mapInPandas(merge_sorted, f"{key} {key_type}, {combiner.output_schema}"))

@@ -34,6 +34,9 @@ QUERIES = {
     "dropped_readings": wq.dropped_readings,
     "lateness_summary": wq.lateness_summary,
     "lateness_per_minute": wq.lateness_per_minute,
+    "lateness_options": wq.lateness_options,
+    "sensor_fault_job": wq.sensor_fault_job,
+    "copied_weather_files": wq.copied_weather_files,
     "pane_history": wq.pane_history,
     "pane_revisions": wq.pane_revisions,
     "parse_weather_lines": wq.parse_weather_lines,

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.functions.windows import window_start
-from streamlens.operators import lateness, measurements, panes, statistics
-from streamlens.operators.files import first_arrivals, lines_of
+from streamlens.operators import faults, lateness, measurements, panes, statistics
+from streamlens.operators.files import copied_files, first_arrivals, lines_of
 from streamlens.operators.udfs import CountAndTruncatedMean, combine_per_key
 from streamlens.session import scratch_dir, written_table
 from streamlens.sources.tables import read_table
@@ -100,6 +101,17 @@ def lateness_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     return _status_counts(_labelled_readings(spark, data_dir), minute.alias("minute_start"))
 
 
+def lateness_options(spark: SparkSession, data_dir: str, options: Sequence[int] = (0, 10, 20, 30, 60, 300, 3600)) -> DataFrame:
+    """Per allowed lateness: readings lost, results left incomplete and revisions written."""
+    return lateness.compare_lateness(_labelled_readings(spark, data_dir), options, WINDOW)
+
+
+def sensor_fault_job(spark: SparkSession, data_dir: str, lowest: int = faults.LOWEST, highest: int = faults.HIGHEST) -> DataFrame:
+    """Write the statistics without faulty readings, set those aside, and list the results they had distorted."""
+    folder = scratch_dir(spark, "sensor-faults")
+    return faults.without_faults(_readings(spark, data_dir), f"{folder}/statistics", f"{folder}/quarantine", lowest, highest, WINDOW)
+
+
 def pane_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every on-time and cumulative late pane, replaying readings in arrival order."""
     return panes.pane_history(_readings(spark, data_dir), WINDOW, LATENESS)
@@ -144,6 +156,12 @@ def watched_weather_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_arrivals(_weather_lines(spark, data_dir))
 
 
+def copied_weather_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watched files that repeat the lines of an earlier one under another name, and so count twice."""
+    lines = _weather_lines(spark, data_dir)
+    return copied_files(lines_of(lines, first_arrivals(lines)))
+
+
 def _watched_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed lines of the files a folder watch reads, with event time and arrival.
 

@@ -2,11 +2,12 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from streamlens.functions.text import code_points, has_prefix, lower_text
-from streamlens.operators import greetings, statistics
+from streamlens.operators import greetings, statistics, udfs
 from streamlens.operators.udfs import (Combiner, CountAndTruncatedMean, PythonFn, combine_per_key,
                                        flat_map_rows, map_filter_rows)
 
@@ -77,3 +78,22 @@ def test_custom_combiner_equals_native_min_max(spark):
     want = bag(df.where(F.col("location").isNotNull() & F.col("temperature").isNotNull())
                .groupBy("location").agg(F.min("temperature").cast("long"), F.max("temperature").cast("long")))
     assert got == want
+
+
+@pytest.mark.parametrize("held", [1, 3, 100_000])
+def test_combiner_passes_on_what_it_cannot_hold(spark, monkeypatch, held):
+    """One key has most of the rows; accumulators are passed on after every batch of ten rows."""
+    monkeypatch.setattr(udfs, "HELD_KEYS", held)
+    batch = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+    try:
+        rows = [("hot" if i % 4 else f"k{i % 7}", -i) for i in range(400)] + [(None, 1), ("k0", None)]
+        frame = spark.createDataFrame(rows, "location string, temperature int").repartition(3)
+        got = {r.location: (r["count"], r.average_temperature) for r in combine_per_key(frame, CountAndTruncatedMean()).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+    values = {}
+    for place, t in rows:
+        if place is not None and t is not None:
+            values.setdefault(place, []).append(t)
+    assert got == {place: (len(v), -(-sum(v) // len(v))) for place, v in values.items()}

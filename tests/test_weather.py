@@ -190,3 +190,36 @@ def test_quarantine_and_reasons_per_day(spark, tmp_path):
     days = measurements.reject_reasons_per_day(lines).collect()
     assert sorted((str(r.arrival_day), r.reason, r.bad_lines) for r in days) == [
         ("2024-05-06", "missing_field", 1), ("2024-05-07", "not_integer", 2)]
+
+
+def test_what_faulty_sensors_distort(spark, tmp_path):
+    """By hand: windows of ten seconds, 999 and -999 are faults, -30 and 50 are not."""
+    from streamlens.operators.faults import plausible_statistics, without_faults
+
+    rows = [("Oslo", 4, 1), ("Oslo", 999, 2), ("Oslo", -7, 3), ("Rome", 50, 1), ("Rome", -30, 1), ("Bern", -999, 12), (None, 999, 1)]
+    df = spark.createDataFrame(rows, "location string, temperature int, s long").selectExpr("*", "timestamp_seconds(s) AS event_time")
+    found = without_faults(df, f"{tmp_path}/statistics", f"{tmp_path}/quarantine")
+    assert {(r.location, r.faults, r["count"], r.average_temperature, r.plausible_average) for r in found.collect()} == {
+        ("Oslo", 1, 3, 332, -1), ("Bern", 1, 1, -999, None)}
+    plain = plausible_statistics(spark.read.parquet(f"{tmp_path}/statistics")).collect()
+    assert {(r.location, r["count"], r.average_temperature) for r in plain} == {("Oslo", 2, -1), ("Rome", 2, 10)}
+    assert {(r.location, r.s) for r in spark.read.parquet(f"{tmp_path}/quarantine").collect()} == {("Oslo", 2), ("Bern", 12)}
+
+
+def test_copied_files(spark):
+    """By hand: b repeats a; c has the same lines in other places; d and e are equal and arrive together."""
+    from streamlens.operators.files import copied_files
+
+    files = {"b": (["x", "y"], 5), "a": (["x", "y"], 1), "c": (["y", "x"], 0), "e": (["z", "z"], 3), "d": (["z", "z"], 3), "f": (["z"], 1)}
+    rows = [(path, i, line, at) for path, (lines, at) in files.items() for i, line in enumerate(lines, 1)]
+    df = spark.createDataFrame(rows, "file_path string, line_no int, line string, arrived_at int")
+    assert {tuple(r) for r in copied_files(df).collect()} == {("b", "a", 5, 2), ("e", "d", 3, 2)}
+
+
+def test_lateness_options_without_late_rows(spark):
+    from datetime import timedelta
+
+    from streamlens.operators.lateness import compare_lateness
+
+    none = spark.createDataFrame([], "location string, window_start timestamp, batch long, watermark timestamp")
+    assert [tuple(r) for r in compare_lateness(none, [20, 0, 20], timedelta(seconds=10)).collect()] == [(0, 0, 0, 0, 0), (20, 0, 0, 0, 0)]
