@@ -27,10 +27,10 @@ from tokenizers import Tokenizer
 from streamlens.llm.text_arrays import text_slices
 
 # What a worker keeps of the pieces it has seen: beyond these sizes it starts afresh.
-MAX_PIECES, MAX_BYTES = 600_000, 1 << 26
+MAX_PIECES, MAX_BYTES = 300_000, 1 << 26
 
 # Text encoded at once; the arrays that this takes are some 20 times as large.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 
 _BYTES = np.arange(256)
 _VISIBLE = (_BYTES > 32) & (_BYTES < 127)
