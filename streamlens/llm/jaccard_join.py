@@ -175,11 +175,12 @@ def _packed_sets(packed: pa.Array) -> Iterator[np.ndarray]:
 def _compared_texts(docs: DataFrame, nearest: DataFrame) -> DataFrame:
     """``nearest`` (``id, leader, leads``) with each text, ``packed``; of rows that repeat an id the longest one.
 
-    Compressed texts travel, not their sets, which take several times the space.
+    Compressed texts travel, not their sets, which take several times the space. They are
+    compressed before the first join, so that both joins and the grouping share one shuffle.
     """
-    return (docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(nearest.select("id"), "id", "left_semi")
+    return (docs.select(F.col("doc_id").cast("long").alias("id"), "text")
             .mapInArrow(_pack_texts, "id bigint, bytes bigint, packed binary")
-            .groupBy("id").agg(F.max(F.struct("bytes", "packed")).getField("packed").alias("packed"))
+            .join(nearest.select("id"), "id", "left_semi").groupBy("id").agg(F.max(F.struct("bytes", "packed")).getField("packed").alias("packed"))
             .join(nearest, "id"))
 
 
