@@ -37,6 +37,8 @@ QUERIES = {
     "lateness_options": wq.lateness_options,
     "sensor_fault_job": wq.sensor_fault_job,
     "copied_weather_files": wq.copied_weather_files,
+    "weather_archive_load_job": wq.weather_archive_load_job,
+    "weather_normals_job": wq.weather_normals_job,
     "pane_history": wq.pane_history,
     "pane_revisions": wq.pane_revisions,
     "parse_weather_lines": wq.parse_weather_lines,

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.functions.windows import window_start
-from streamlens.operators import faults, lateness, measurements, panes, statistics
+from streamlens.operators import archive, faults, lateness, measurements, panes, statistics
 from streamlens.operators.files import copied_files, first_arrivals, lines_of
 from streamlens.operators.udfs import CountAndTruncatedMean, combine_per_key
 from streamlens.session import scratch_dir, written_table
@@ -199,6 +199,18 @@ def windowed_pane_files(spark: SparkSession, data_dir: str) -> DataFrame:
                           "shard", "line")
 
 
+def weather_archive_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the archived weather files day by day into one table of measurements."""
+    folder = scratch_dir(spark, "weather-archive")
+    archive.load_archive(spark, folder, read_table(spark, data_dir, "weather_archive"))
+    return archive.read_archive(spark, folder)
+
+
+def weather_normals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each location's hourly mean beside its normal, the archive's mean at the same hour of day."""
+    return archive.compare_with_normals(hourly_statistics(spark, data_dir), weather_archive_load_job(spark, data_dir))
+
+
 def location_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Location spellings that differ only in case, blanks or Unicode form."""
     from streamlens.operators.variants import spelling_variants

@@ -4,7 +4,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("readings", "weather_lines", "greeting_lines", "corpus_lines")
+TABLES = ("readings", "weather_lines", "greeting_lines", "corpus_lines", "weather_archive")
 
 
 def data_root() -> str:
