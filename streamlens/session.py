@@ -43,6 +43,16 @@ def build_session(master: str = "local[*]", app_name: str = "streamlens",
     return builder.getOrCreate()
 
 
+def limit_listing_tasks(spark: SparkSession) -> None:
+    """Let a few tasks for each core look up files and folders.
+
+    Spark starts a task for each one, up to 10,000, whenever it reads many small files. Only this
+    setting of the session changes, and only if it is higher."""
+    name, most = "spark.sql.sources.parallelPartitionDiscovery.parallelism", 4 * spark.sparkContext.defaultParallelism
+    if int(spark.conf.get(name)) > most:
+        spark.conf.set(name, str(most))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -162,3 +162,15 @@ def test_letter_stream_equals_batch_with_restart(spark):
     got = rows_of(text_streams.read_letter_count_output(spark, out), ["letter", "count"])
     batch = spark.createDataFrame([(l,) for n in names for l in FILES[n]], "text string")
     assert got == rows_of(letters.count_letters(batch, "text"), ["letter", "count"])
+
+
+def test_few_tasks_look_up_the_files_of_a_text_stream(spark):
+    from streamlens.streaming.sources import text_files_stream
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    spark.conf.set(name, "10000")
+    text_files_stream(spark, tempfile.mkdtemp(prefix="inbox-"))
+    assert int(spark.conf.get(name)) == 4 * spark.sparkContext.defaultParallelism
+    spark.conf.set(name, "3")
+    text_files_stream(spark, tempfile.mkdtemp(prefix="inbox-"))
+    assert spark.conf.get(name) == "3"
+    spark.conf.unset(name)
