@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 # Scratch folders made by this process, for remove_scratch.
 _scratch: list[str] = []
 
+# Bytes that a task could read in the time it takes to open a file.
+SMALL_FILE_COST = 64 * 1024
+
 # Settings every job here benefits from: adaptive execution (runtime
 # broadcast decisions, partition coalescing, skew splitting), UTC session time,
 # Arrow for the few Pandas-backed steps, and stream state on disk in place of
@@ -43,14 +46,18 @@ def build_session(master: str = "local[*]", app_name: str = "streamlens",
     return builder.getOrCreate()
 
 
-def limit_listing_tasks(spark: SparkSession) -> None:
-    """Let a few tasks for each core look up files and folders.
+def expect_small_files(spark: SparkSession) -> None:
+    """Let a task look up, and read, many small files.
 
-    Spark starts a task for each one, up to 10,000, whenever it reads many small files. Only this
-    setting of the session changes, and only if it is higher."""
+    Spark starts a task for each file or folder that it looks up, up to 10,000. When it deals out files to read,
+    it counts each as 4 MB more than it has, so a task gets a few of them only. Both settings of the session
+    change, and only if they are higher."""
     name, most = "spark.sql.sources.parallelPartitionDiscovery.parallelism", 4 * spark.sparkContext.defaultParallelism
     if int(spark.conf.get(name)) > most:
         spark.conf.set(name, str(most))
+    name, size = "spark.sql.files.openCostInBytes", spark._jvm.org.apache.spark.network.util.JavaUtils
+    if size.byteStringAsBytes(spark.conf.get(name)) > SMALL_FILE_COST:
+        spark.conf.set(name, str(SMALL_FILE_COST))
 
 
 def checkpoint_root(spark: SparkSession) -> str:

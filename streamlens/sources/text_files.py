@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamlens.session import expect_small_files
+
 LINE_BREAK = r"\r\n|\r|\n"
 
 
@@ -18,6 +20,7 @@ def with_event_time(df: DataFrame, col: str = "event_time") -> DataFrame:
 def read_lines(spark: SparkSession, path: str | list[str], glob: str | None = None) -> DataFrame:
     """One row per line (``value``) of every file under ``path`` (recursively),
     with ``file_path`` and ``modified_at`` from the file metadata."""
+    expect_small_files(spark)
     reader = spark.read.option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
@@ -45,6 +48,7 @@ def read_numbered_lines(spark: SparkSession, path: str, glob: str | None = None)
     Files are read whole (one row per file, then split), which is how the
     line numbers are known; it suits landing files of bounded size.
     """
+    expect_small_files(spark)
     reader = spark.read.option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.session import limit_listing_tasks
+from streamlens.session import expect_small_files
 
 # By default the file source skips files much older than the newest one it has
 # seen. No file may be lost here, however late it is copied into the folder.
@@ -28,7 +28,7 @@ def text_files_stream(spark: SparkSession, folder: str, glob: str | None = None,
     """New text files in ``folder`` (recursively), one row per line, or per
     file with ``whole_files``; with the file's path and modification time.
     The source remembers every path it has read in its checkpoint."""
-    limit_listing_tasks(spark)
+    expect_small_files(spark)
     reader = spark.readStream.format("text").options(**NO_AGE_LIMIT).option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)

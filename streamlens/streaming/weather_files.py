@@ -24,7 +24,7 @@ from streamlens.functions.weather import format_statistics
 from streamlens.functions.windows import window_end, window_start
 from streamlens.operators.lateness import LATE, ON_TIME, arrival_batch
 from streamlens.operators.measurements import WEATHER_FILE_NAME, with_parsed
-from streamlens.session import limit_listing_tasks
+from streamlens.session import expect_small_files
 from streamlens.sources.text_files import numbered_lines, split_numbered_lines
 from streamlens.streaming.panes import PANE_SCHEMA, PaneProcessor
 from streamlens.streaming.sources import text_files_stream
@@ -55,7 +55,7 @@ def write_pane_files(panes: DataFrame, out_dir: str) -> None:
 
 def read_pane_files(spark: SparkSession, root: str, size: timedelta = WINDOW) -> DataFrame:
     """Every written pane line with its window, pane index, timing and shard."""
-    limit_listing_tasks(spark)
+    expect_small_files(spark)
     df = spark.read.schema("value string, window_start_ms long, pane_index int, shard int").text(root)
     start = F.timestamp_millis(F.col("window_start_ms"))
     return df.select(start.alias("window_start"), window_end(start, size).alias("window_end"), "pane_index",

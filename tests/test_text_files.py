@@ -44,3 +44,16 @@ def test_write_then_read_lines(spark):
     write_lines(df, os.path.join(folder, "out"), "line")
     back = read_lines(spark, os.path.join(folder, "out")).select(F.col("value")).collect()
     assert sorted(r.value for r in back) == sorted(lines)
+
+
+def test_a_task_reads_many_small_files(spark):
+    name, folder = "spark.sql.files.openCostInBytes", tempfile.mkdtemp(prefix="small-")
+    for i in range(400):
+        write(folder, f"{i}.txt", b"x\n", 1_700_000_000)
+    spark.conf.unset(name)
+    assert read_lines(spark, folder).rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
+    spark.conf.unset(name)
+    assert read_numbered_lines(spark, folder).rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
+    spark.conf.set(name, "1k")
+    assert read_lines(spark, folder).count() == 400 and spark.conf.get(name) == "1k"
+    spark.conf.unset(name)
