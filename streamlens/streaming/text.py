@@ -54,7 +54,10 @@ def start_letter_count_stream(spark: SparkSession, input_dir: str, output_dir: s
                               max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep the complete letter count of every file seen so far; after each
     micro-batch the result replaces ``output_dir/batch=<id>`` (the newest
-    complete version is the current result)."""
+    complete version is the current result).
+
+    The state holds a row for each letter, so it is divided over no more partitions than there are cores:
+    each one costs a task and a file in every micro-batch."""
     lines = text_files_stream(spark, input_dir, max_files_per_trigger=max_files_per_trigger)
     counts = count_letters(lines, "value", map_distinct=False)
 
@@ -69,7 +72,13 @@ def start_letter_count_stream(spark: SparkSession, input_dir: str, output_dir: s
     writer = (counts.writeStream.outputMode("complete").foreachBatch(replace)
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
-    return writer.start()
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(min(int(before), spark.sparkContext.defaultParallelism)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(name, before)
 
 
 def read_letter_count_output(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -174,3 +174,18 @@ def test_few_tasks_look_up_the_files_of_a_text_stream(spark):
     text_files_stream(spark, tempfile.mkdtemp(prefix="inbox-"))
     assert spark.conf.get(name) == "3"
     spark.conf.unset(name)
+
+
+def test_letter_counts_keep_their_state_in_few_partitions(spark):
+    shelf, out, ckpt = (tempfile.mkdtemp(prefix=f"few-{name}-") for name in ("shelf", "out", "ckpt"))
+    write_text(shelf, "a.txt", ["abc"], 1_700_000_000)
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "50")
+    try:
+        text_streams.start_letter_count_stream(spark, shelf, out, ckpt, available_now=True).awaitTermination()
+        assert spark.conf.get(name) == "50"
+    finally:
+        spark.conf.set(name, before)
+    assert len([part for part in os.listdir(f"{ckpt}/state/0") if part.isdigit()]) <= spark.sparkContext.defaultParallelism
+    assert text_streams.read_letter_count_output(spark, out).count() == 3
