@@ -9,6 +9,12 @@ from streamlens.session import expect_small_files
 
 LINE_BREAK = r"\r\n|\r|\n"
 
+# Files up to this many bytes are read whole and then cut into lines. Spark's text source sets up a
+# Hadoop job configuration for each file, which takes far longer than reading a small one.
+SMALL_FILE = 1 << 20
+# The text source unpacks files with these names.
+PACKED_NAME = r"\.(gz|bz2|deflate|snappy|lz4|zst|xz|passthrough)$"
+
 
 def with_event_time(df: DataFrame, col: str = "event_time") -> DataFrame:
     """Give rows read from files their file's modification time as event
@@ -24,9 +30,21 @@ def read_lines(spark: SparkSession, path: str | list[str], glob: str | None = No
     reader = spark.read.option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    df = reader.text(path)
-    return df.select("value", F.col("_metadata.file_path").alias("file_path"),
-                     F.col("_metadata.file_modification_time").alias("modified_at"))
+    meta = (F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_modification_time").alias("modified_at"))
+    # Spark applies conditions on file metadata to its list of files, so no other file is opened.
+    small = (F.col("_metadata.file_size") <= SMALL_FILE) & ~F.col("_metadata.file_name").rlike(PACKED_NAME)
+    files = reader.format("binaryFile").load(path)
+    lines = files.where(small).select(F.explode(_byte_lines(F.col("content"))).alias("value"), *meta)
+    lines = lines.withColumn("value", F.encode("value", "ISO-8859-1").cast("string"))
+    if files.where(~small).select(*meta).isEmpty():
+        return lines
+    return lines.unionByName(reader.text(path).where(~small).select("value", *meta))
+
+
+def _byte_lines(content: Column) -> Column:
+    """Lines of a file as the text source cuts them, one character for each byte, so that no byte changes."""
+    text = F.regexp_replace(F.decode(content, "ISO-8859-1"), r"\A\xEF\xBB\xBF", "")
+    return split_numbered_lines(text)
 
 
 def split_numbered_lines(text: Column) -> Column:
@@ -52,10 +70,8 @@ def read_numbered_lines(spark: SparkSession, path: str, glob: str | None = None)
     reader = spark.read.option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    # ``text()`` sets its own ``wholetext`` argument, so it is passed here
-    # rather than as a reader option.
-    files = reader.text(path, wholetext=True).select(
-        "value", F.col("_metadata.file_path").alias("file_path"),
+    files = reader.format("binaryFile").load(path).select(
+        F.col("content").cast("string").alias("value"), F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("modified_at"))
     return numbered_lines(files, "value", ("file_path", "file_name", "modified_at"))

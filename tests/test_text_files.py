@@ -1,11 +1,13 @@
 """Text files: line numbers, line breaks, empty files and event time."""
 
+import gzip
 import os
 import tempfile
 from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
+from streamlens.sources import text_files
 from streamlens.sources.text_files import read_lines, read_numbered_lines, with_event_time, write_lines
 
 
@@ -57,3 +59,28 @@ def test_a_task_reads_many_small_files(spark):
     spark.conf.set(name, "1k")
     assert read_lines(spark, folder).count() == 400 and spark.conf.get(name) == "1k"
     spark.conf.unset(name)
+
+
+def test_small_files_are_read_whole_and_as_the_text_source_reads_them(spark, tmp_path, monkeypatch):
+    # Made up for the test: every kind of line break, a byte order mark, bytes that are no UTF-8.
+    contents = [b"a\nb\r\nc\rd", b"\n\n", b"", b"\xef\xbb\xbfhello\n", b"caf\xc3\xa9 \xff\xfe\n\n end", "İstanbul 😀\r\n".encode()]
+    for n, content in enumerate(contents):
+        (tmp_path / f"f{n}.txt").write_bytes(content)
+    (tmp_path / "packed.txt.gz").write_bytes(gzip.compress(b"packed\nlines\n"))
+
+    def rows(df):
+        return sorted((r["path"].rsplit("/")[-1], bytes(r["value"])) for r in df.collect())
+
+    expected = rows(spark.read.text(str(tmp_path)).select(F.col("value").cast("binary"), F.col("_metadata.file_path").alias("path")))
+    found = text_files.read_lines(spark, str(tmp_path))
+    assert rows(found.select(F.col("value").cast("binary"), F.col("file_path").alias("path"))) == expected
+    # Longer files go through the text source.
+    monkeypatch.setattr(text_files, "SMALL_FILE", 9)
+    found = text_files.read_lines(spark, str(tmp_path))
+    assert rows(found.select(F.col("value").cast("binary"), F.col("file_path").alias("path"))) == expected
+
+
+def test_small_files_need_no_text_scan(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("one\ntwo\n")
+    plan = text_files.read_lines(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert "binaryFile" in plan.replace("BinaryFile", "binaryFile") and "Format: Text" not in plan
