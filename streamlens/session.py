@@ -60,6 +60,17 @@ def expect_small_files(spark: SparkSession) -> None:
         spark.conf.set(name, str(SMALL_FILE_COST))
 
 
+def fit_shuffles(micro_batch: DataFrame) -> None:
+    """Give the steps on a micro-batch no more shuffle partitions than the session has cores.
+
+    A stream's session plans without adaptive execution, so each shuffle of a few rows would run as many
+    tasks as one of a large table. Only for streams that keep no state in Spark."""
+    session = micro_batch.sparkSession
+    name, cores = "spark.sql.shuffle.partitions", session.sparkContext.defaultParallelism
+    if int(session.conf.get(name)) > cores:
+        session.conf.set(name, str(cores))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

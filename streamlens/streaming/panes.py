@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 
 from streamlens.functions.windows import to_micros, truncating_mean, window_end
 from streamlens.operators.lateness import LATE, ON_TIME, status_of
+from streamlens.session import fit_shuffles
 from streamlens.streaming import state as versions
 from streamlens.streaming.results import RESULT_SCHEMA
 
@@ -129,6 +130,7 @@ class PaneProcessor:
 
     # -- one micro-batch ----------------------------------------------------
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
+        fit_shuffles(rows)
         self._read_clock(batch_id)
         if any(clock.get("ended") for clock in self._clocks.values()):
             raise RuntimeError("the input of this stream has ended; start it anew with another checkpoint folder")
@@ -200,7 +202,8 @@ class PaneProcessor:
             *key, F.lit(2).alias("kind"), "batch", zero.alias("on_n"), zero.alias("on_s"),
             F.col("n").alias("all_n"), F.col("s").alias("all_s"), no.alias("emitted"),
             F.lit(0).alias("next_pane"), F.lit(1).alias("is_late"))
-        rows = state_rows.unionByName(on_rows).unionByName(late_rows)
+        # The first table's session plans them all: that of the micro-batch, which fits its shuffles.
+        rows = on_rows.unionByName(late_rows).unionByName(state_rows)
 
         group = Window.partitionBy(*key)
         running = Window.partitionBy(*key).orderBy("kind", "batch").rowsBetween(

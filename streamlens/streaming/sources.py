@@ -14,6 +14,8 @@ NO_AGE_LIMIT = {"maxFileAge": "36500d"}
 READINGS_SCHEMA = ("reading_id long, location string, temperature int, event_time timestamp, "
                    "arrival_time timestamp")
 
+WHOLE_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
 
 def readings_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Readings landing as Parquet files in ``folder``, read in file order."""
@@ -30,13 +32,16 @@ def text_files_stream(spark: SparkSession, folder: str, glob: str | None = None,
     The source remembers every path it has read in its checkpoint."""
     expect_small_files(spark)
     reader = spark.readStream.format("text").options(**NO_AGE_LIMIT).option("recursiveFileLookup", "true")
+    value = F.col("value")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if whole_files:
-        reader = reader.option("wholetext", "true")
+        # For a small file this takes a fraction of the time of the text source.
+        reader = reader.format("binaryFile").schema(WHOLE_FILE_SCHEMA)
+        value = F.col("content").cast("string").alias("value")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     df = reader.load(folder)
-    return df.select("value", F.col("_metadata.file_path").alias("file_path"),
+    return df.select(value, F.col("_metadata.file_path").alias("file_path"),
                      F.col("_metadata.file_name").alias("file_name"),
                      F.col("_metadata.file_modification_time").alias("modified_at"))

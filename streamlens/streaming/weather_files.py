@@ -24,7 +24,7 @@ from streamlens.functions.weather import format_statistics
 from streamlens.functions.windows import window_end, window_start
 from streamlens.operators.lateness import LATE, ON_TIME, arrival_batch
 from streamlens.operators.measurements import WEATHER_FILE_NAME, with_parsed
-from streamlens.session import expect_small_files
+from streamlens.session import expect_small_files, fit_shuffles
 from streamlens.sources.text_files import numbered_lines, split_numbered_lines
 from streamlens.streaming.panes import PANE_SCHEMA, PaneProcessor
 from streamlens.streaming.sources import text_files_stream
@@ -79,6 +79,7 @@ class FileLog:
 
     def discovered(self, files: DataFrame) -> DataFrame:
         """The weather files among ``files``, with their paths below the landing folder and ``arrived_at``."""
+        fit_shuffles(files)
         below = F.substring_index(F.col("file_path"), self.root, -1)
         files = files.where(F.col("file_name").rlike(WEATHER_FILE_NAME)).withColumn("file_path", below)
         if self.arrivals is None:

@@ -189,3 +189,15 @@ def test_letter_counts_keep_their_state_in_few_partitions(spark):
         spark.conf.set(name, before)
     assert len([part for part in os.listdir(f"{ckpt}/state/0") if part.isdigit()]) <= spark.sparkContext.defaultParallelism
     assert text_streams.read_letter_count_output(spark, out).count() == 3
+
+
+def test_open_windows_are_kept_in_few_partitions(spark):
+    """A micro-batch is small, so its shuffles have no more partitions than the session has cores."""
+    root = tempfile.mkdtemp(prefix="few-partitions-")
+    # Made-up places; the reading of the second second lets the first be processed.
+    rows = [(f"Place {n}", n, 5, 6) for n in range(200)] + [("Oslo", 1, 7, 8)]
+    land(spark, readings_df(spark, rows), f"{root}/in", "a.parquet", 1_700_000_000)
+    query, _ = weather.start_weather_stream(spark, f"{root}/in", f"{root}/sink", f"{root}/checkpoint", available_now=True)
+    query.awaitTermination()
+    state = f"{root}/checkpoint/panes/state/batch=0"
+    assert 1 <= len([name for name in os.listdir(state) if name.endswith(".parquet")]) <= spark.sparkContext.defaultParallelism
