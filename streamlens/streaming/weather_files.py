@@ -169,12 +169,26 @@ def start_weather_file_job(spark: SparkSession, landing_dir: str, output_dir: st
     return _watch(spark, landing_dir, step, checkpoint_dir, poll, available_now), step
 
 
+def _last_batch(query: StreamingQuery) -> int | None:
+    """The number of the last micro-batch that has ended."""
+    progress = query.lastProgress
+    return progress["batchId"] if progress else None
+
+
+def _is_processing(query: StreamingQuery) -> bool:
+    status = query.status
+    return status["isTriggerActive"] and status["isDataAvailable"]
+
+
 def run_for(query: StreamingQuery, wait_seconds: float) -> None:
     """Let a stream run for so long, then stop it behind the micro-batch it is at.
 
-    A micro-batch cut short would be repeated by the next run; waiting for its end saves that work."""
+    A micro-batch cut short would be repeated by the next run; waiting for its end saves that work. A look
+    at the folder is not waited for: with many files it takes longer than the time to the next one, so the
+    stream never rests."""
     query.awaitTermination(wait_seconds)
-    while query.isActive and query.status["isTriggerActive"]:
+    last = _last_batch(query)
+    while query.isActive and _is_processing(query) and _last_batch(query) == last:
         time.sleep(0.02)
     query.stop()
     if query.exception() is not None:

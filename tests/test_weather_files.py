@@ -125,3 +125,37 @@ def test_watch_lists_files_across_restarts(spark):
     write(folder, "weather-input-1.txt", ["again"], T0 + 50)
     write(folder, "weather-input-7.txt", [""], T0 + 51)
     assert watch() == first | {("weather-input-7.txt", 51, 1)}
+
+
+class BusyWatch:
+    """A watch whose looks at the folder follow each other without a rest, after ``batches`` micro-batches."""
+
+    def __init__(self, batches):
+        self.polls, self.batches, self.isActive = 0, batches, True
+
+    def awaitTermination(self, timeout):
+        return False
+
+    @property
+    def status(self):
+        self.polls += 1
+        assert self.polls < 50, "the run does not end"
+        return {"isTriggerActive": True, "isDataAvailable": self.polls <= 3 * self.batches}
+
+    @property
+    def lastProgress(self):
+        return {"batchId": self.polls // 3} if self.polls >= 3 else None
+
+    def stop(self):
+        self.isActive = False
+
+    def exception(self):
+        return None
+
+
+@pytest.mark.parametrize("batches, polls", [(0, 1), (1, 3), (1000, 3)])
+def test_a_run_ends_though_the_watch_never_rests(batches, polls):
+    """It ends behind the micro-batch it is at, or at once if there is none."""
+    query = BusyWatch(batches)
+    weather_files.run_for(query, 0)
+    assert not query.isActive and query.polls == polls
